@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.plans import analyses, charts, checks, dashboard, landing, refresh, report, steps
+from hirelens.streaming import landing as stream_landing
+from hirelens.streaming import refresh as stream_refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -102,4 +104,9 @@ JOBS: dict[str, Job] = {
     "posting_version_history": refresh.posting_version_history,
     "refresh_change_summary": refresh.refresh_change_summary,
     "batch_quality_counts": refresh.batch_quality_counts,
+    # streaming
+    "stream_land_csv_files": stream_landing.stream_land_csv_files,
+    "stream_refresh_latest": stream_refresh.stream_refresh_latest,
+    "stream_daily_intake": stream_refresh.stream_daily_intake,
+    "stream_dedupe_deliveries": stream_refresh.stream_dedupe_deliveries,
 }
