@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.plans import analyses, charts, checks, dashboard, landing, refresh, report, steps
+from hirelens.plans import analyses, bands, charts, checks, dashboard, groups, landing, refresh, report, steps
 from hirelens.streaming import landing as stream_landing
 from hirelens.streaming import refresh as stream_refresh
 
@@ -104,6 +104,9 @@ JOBS: dict[str, Job] = {
     "posting_version_history": refresh.posting_version_history,
     "refresh_change_summary": refresh.refresh_change_summary,
     "batch_quality_counts": refresh.batch_quality_counts,
+    # grouping and prediction
+    "near_duplicate_posting_groups": groups.near_duplicate_posting_groups,
+    "salary_band_classifier": bands.salary_band_classifier,
     # streaming
     "stream_land_csv_files": stream_landing.stream_land_csv_files,
     "stream_refresh_latest": stream_refresh.stream_refresh_latest,
