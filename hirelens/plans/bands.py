@@ -36,12 +36,12 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def band_pipeline() -> Pipeline:
-    hasher = FeatureHasher(inputCols=CATEGORICAL_INPUTS, outputCol="cat_features", numFeatures=1 << 16)
+    hasher = FeatureHasher(inputCols=CATEGORICAL_INPUTS, outputCol="cat_features", numFeatures=1 << 12)
     tokens = RegexTokenizer(inputCol="title", outputCol="title_words", pattern=r"[^\p{L}\p{N}]+")
-    words = HashingTF(inputCol="title_words", outputCol="word_features", numFeatures=1 << 14)
+    words = HashingTF(inputCol="title_words", outputCol="word_features", numFeatures=1 << 10)
     assemble = VectorAssembler(inputCols=["cat_features", "word_features"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                               maxIter=100, regParam=0.001, elasticNetParam=0.0)
+                               maxIter=30, regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[hasher, tokens, words, assemble, model])
 
 
