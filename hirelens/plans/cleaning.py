@@ -121,8 +121,27 @@ def clean_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return add_derived(standardise(raw, keep=keep)).select(*keep, *CLEAN_COLUMNS)
 
 
+def clean_snapshot_path(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the clean postings (with copy counts) of a source folder, written once.
+
+    See ``hirelens.sources.materialize``: the deduplication runs once per
+    snapshot; every job afterwards scans the written table.
+    """
+    from hirelens.sources.materialize import materialized_path
+    from hirelens.sources.tables import table_path
+
+    return materialized_path(spark, "clean_postings", table_path(source_dir, "posting_raw"),
+                             lambda: clean_with_copies(read_posting_raw(spark, source_dir)))
+
+
+def clean_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean postings of a source folder with copy counts (materialised once)."""
+    return spark.read.parquet(clean_snapshot_path(spark, source_dir))
+
+
 def load_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_frame(read_posting_raw(spark, source_dir))
+    """The clean postings table (36 columns) of a source folder."""
+    return clean_snapshot(spark, source_dir).select(*CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------- quality report
@@ -164,14 +183,15 @@ QUALITY_COLUMNS = [
 ]
 
 
-def quality_report_frame(raw: DataFrame) -> DataFrame:
+def quality_report_frame(raw: DataFrame, clean_copies: DataFrame | None = None) -> DataFrame:
     """One row of cleaning counts for a raw snapshot.
 
     Source rows and date losses are counted on the raw rows; the other counters
-    on the deduplicated rows; reconciliation compares the independent counts.
+    on the deduplicated rows (``clean_copies``, computed from ``raw`` when not
+    given); reconciliation compares the independent counts.
     """
     source = invalid_date_counts(raw)
-    clean = clean_side_counts(clean_with_copies(raw))
+    clean = clean_side_counts(clean_copies if clean_copies is not None else clean_with_copies(raw))
     both = one_row_join(source, clean)
     return both.select(
         F.col("source_rows").cast("long"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import parse_number, parse_timestamp
 from hirelens.operators.aggregates import count_distinct_with_null
 from hirelens.plans.cleaning import (
-    COPIES, clean_with_copies, deduplicate, load_clean, quality_report_frame, standardise,
+    COPIES, clean_snapshot, clean_with_copies, deduplicate, load_clean, quality_report_frame, standardise,
 )
 from hirelens.schema import DATE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 from hirelens.sources.tables import read_posting_raw
@@ -58,7 +58,7 @@ def posting_key_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicate_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows, distinct standardised rows and the exact copies removed."""
-    groups = deduplicate(standardise(read_posting_raw(spark, source_dir)))
+    groups = clean_snapshot(spark, source_dir)
     return groups.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("source_rows"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
@@ -76,7 +76,7 @@ def surplus_key_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one-row cleaning report of the raw snapshot (see ``run_clean`` for the JSON file)."""
-    return quality_report_frame(read_posting_raw(spark, source_dir))
+    return quality_report_frame(read_posting_raw(spark, source_dir), clean_snapshot(spark, source_dir))
 
 
 def coercion_loss_counts(spark: SparkSession, source_dir: str) -> DataFrame:
