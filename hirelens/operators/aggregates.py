@@ -30,24 +30,21 @@ def one_row_join(left: DataFrame, right: DataFrame, on: list[str] | None = None)
     """Put the columns of two aggregates side by side.
 
     With ``on`` the aggregates are per group and joined on the group columns;
-    without it the left side is one global aggregate row and the right side at
-    most one row, so the right side is broadcast: its size is bounded by
-    construction.  A missing right row leaves its columns null.
+    without it the right side holds at most one row (a global aggregate or a
+    top-1) and is attached as a scalar subquery: no join at all.  A missing
+    right row leaves its columns null.
     """
     if on:
         return left.join(right, on=on, how="full")
-    l1 = left.withColumn("_one", F.lit(1))
-    r1 = right.withColumn("_one", F.lit(1))
-    return l1.join(F.broadcast(r1), on="_one", how="left").drop("_one")
+    return attach_one_row(left, right)
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row of ``df``.
+    """Append the columns of an at-most-one-row frame to every row of ``df``.
 
-    An equi-join on a constant with the one-row side broadcast; the broadcast
-    holds one row by construction (a global aggregate, or nothing when the
-    aggregate was filtered away, in which case no row survives).
+    The frame becomes a scalar subquery (run once, its value inlined into the
+    projection), so no join and no broadcast of data is involved.  An empty
+    frame gives nulls.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one")
-            .drop("_one"))
+    packed = one_row.select(F.struct(*one_row.columns)).scalar()
+    return df.select("*", packed.alias("_row")).select(*df.columns, "_row.*")

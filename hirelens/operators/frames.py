@@ -37,10 +37,9 @@ def share_pct(part: Column, total: Column, digits: int = 1) -> Column:
 def with_share_of_total(df: DataFrame, count_col: str, name: str = "pct", digits: int = 1) -> DataFrame:
     """Add each group's share of the column total.
 
-    The input is already aggregated (one row per group), so the total is a sum
-    over a small frame.
+    The total is a scalar subquery over the same (already aggregated) frame.
     """
-    total = F.sum(count_col).over(Window.partitionBy())
+    total = df.agg(F.sum(count_col)).scalar()
     return df.withColumn(name, share_pct(F.col(count_col), total, digits))
 
 
@@ -105,11 +104,15 @@ def modes_with_ties(counts: DataFrame, group: Sequence[str], value: str, count_c
     """Per group, every value with the largest count, joined in code-point order.
 
     ``counts`` is already aggregated (one row per group and value).  The max
-    per group is an aggregate, and the winners are kept by comparing with it;
-    their list is ordered inside the aggregate.
+    per group is a window over those rows (a scalar subquery when ``group`` is
+    empty), the winners are kept by comparing with it, and their list is
+    ordered inside the aggregate.
     """
-    w = Window.partitionBy(*group)
-    top = counts.withColumn("_max", F.max(count_col).over(w)).filter(F.col(count_col) == F.col("_max"))
+    if group:
+        w = Window.partitionBy(*group)
+        top = counts.withColumn("_max", F.max(count_col).over(w)).filter(F.col(count_col) == F.col("_max"))
+    else:
+        top = counts.filter(F.col(count_col) == counts.agg(F.max(count_col)).scalar())
     v = F.col(value) if null_as is None else F.coalesce(F.col(value), F.lit(null_as))
     return top.groupBy(*group).agg(
         F.array_join(F.array_sort(F.collect_list(v)), sep).alias(name),

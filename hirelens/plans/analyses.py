@@ -257,7 +257,7 @@ def approx_top_agencies(spark: SparkSession, source_dir: str, min_share: float =
     heavy-hitter error bound; the share filter then runs on the small result.
     """
     counts = group_counts(load_clean(spark, source_dir), ["agency_clean"])
-    total = F.sum("postings").over(Window.partitionBy())
+    total = counts.agg(F.sum("postings")).scalar()
     return (counts.withColumn("_n", total)
             .filter(F.col("postings") >= F.lit(min_share) * F.col("_n"))
             .select("agency_clean", "postings",

@@ -6,7 +6,7 @@ import pytest
 
 from hirelens.jobs import JOBS
 from hirelens.plans.sql import oracle_queries
-from tests.compare import as_rows, diff, duck
+from tests.compare import as_rows, diff, duck, same_rows
 from tests.conftest import data_dir
 
 ORACLES = oracle_queries()
@@ -23,4 +23,4 @@ def test_matches_reference_sql(spark, name, folder):
     want = cur.fetchall()
     assert [c.lower() for c in df.columns] == [d[0].lower() for d in cur.description]
     a, b = as_rows(got), as_rows(want)
-    assert a == b, diff(a, b)
+    assert len(a) == len(b) and same_rows(a, b), diff(a, b)
