@@ -56,6 +56,28 @@ def with_period_change(df: DataFrame, period: str, value: str, by: Sequence[str]
     return out.withColumn(change, F.round(pct, 1))
 
 
+def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the dense rank of ``value``, largest first; nulls share the rank after all others.
+
+    A window without partition keys would pull every row into one task, so the
+    rank is built from the distinct values instead: they are range-partitioned
+    in descending order, numbered inside each partition, and shifted by the
+    number of values in the partitions before it.  The offsets table has one
+    row per partition, so its broadcast is bounded by the partition count, not
+    by the data.  The ranks are then joined back on the value.
+    """
+    values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    parts = values.repartitionByRange(F.desc("_v")).withColumn("_p", F.spark_partition_id())
+    local = parts.withColumn("_i", F.row_number().over(Window.partitionBy("_p").orderBy(F.desc("_v"))))
+    sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_o"))
+    ranks = (local.join(F.broadcast(offsets), "_p")
+             .select("_v", (F.col("_o") + F.col("_i")).alias(name)))
+    null_rank = values.agg(F.count(F.lit(1)) + 1).scalar()
+    out = df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "left").drop("_v")
+    return out.withColumn(name, F.coalesce(F.col(name), null_rank).cast("int"))
+
+
 def distinct_counts(df: DataFrame, keys: Sequence[str], counted: str = "posting_key",
                     name: str = "postings") -> DataFrame:
     """Distinct ``counted`` values per group, null counting as one value."""

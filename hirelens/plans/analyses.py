@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import BAND_LABELS, salary_band_order
 from hirelens.operators.aggregates import count_where, exact_median
 from hirelens.operators.frames import (
-    group_counts, top_k, value_counts, with_period_change, with_share_of_total,
+    dense_rank_desc, group_counts, top_k, value_counts, with_period_change, with_share_of_total,
 )
 from hirelens.plans.cleaning import load_clean
 
@@ -126,10 +126,8 @@ def agency_volume_and_pay_ranks(spark: SparkSession, source_dir: str) -> DataFra
     agg = load_clean(spark, source_dir).groupBy("agency_clean").agg(
         F.count(F.lit(1)).alias("postings"),
         F.avg("salary_midpoint").alias("average_salary"))
-    # One row per agency: these rankings run over the agency list, not the postings.
-    return (agg.withColumn("volume_rank", F.dense_rank().over(Window.orderBy(F.desc("postings"))).cast("int"))
-            .withColumn("salary_rank",
-                        F.dense_rank().over(Window.orderBy(F.desc_nulls_last("average_salary"))).cast("int"))
+    ranked = dense_rank_desc(dense_rank_desc(agg, "postings", "volume_rank"), "average_salary", "salary_rank")
+    return (ranked.select("agency_clean", "postings", "average_salary", "volume_rank", "salary_rank")
             .orderBy("volume_rank", F.asc_nulls_first("agency_clean")))
 
 

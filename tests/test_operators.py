@@ -1,11 +1,11 @@
-"""Generic operators: histogram, ties-aware modes, slicers, shares, period change, top-k."""
+"""Generic operators: dense rank, histogram, ties-aware modes, slicers, shares, period change, top-k."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from hirelens.operators.frames import (
-    apply_slicers, histogram, modes_with_ties, top_k, with_period_change, with_share_of_total,
+    apply_slicers, dense_rank_desc, histogram, modes_with_ties, top_k, with_period_change, with_share_of_total,
 )
 
 
@@ -55,3 +55,18 @@ def test_top_k_breaks_ties_by_key(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 3), (None, 2)], "k string, n long")
     got = [r.k for r in top_k(df, 3, [F.desc("n"), F.asc_nulls_first("k")]).collect()]
     assert got == ["c", None, "a"]
+
+
+def test_dense_rank_desc_matches_window_rank_with_nulls_last(spark):
+    rows = [(i, float(v) if v is not None else None)
+            for i, v in enumerate([5, 3, 5, None, 1, 3, 9, None, 0, 9, 7, 2, 2, 8])]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(4)
+    got = {r.id: r.rank for r in dense_rank_desc(df, "v", "rank").collect()}
+    values = sorted({v for _, v in rows if v is not None}, reverse=True)
+    want = {i: (values.index(v) + 1 if v is not None else len(values) + 1) for i, v in rows}
+    assert got == want
+
+
+def test_dense_rank_desc_all_null(spark):
+    df = spark.createDataFrame([(1, None), (2, None)], "id long, v double")
+    assert [r.rank for r in dense_rank_desc(df, "v", "rank").collect()] == [1, 1]
