@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions import BAND_LABELS, salary_band_order
-from hirelens.operators.aggregates import count_where, exact_median
+from hirelens.operators.aggregates import count_where, with_median
 from hirelens.operators.frames import (
     dense_rank_desc, group_counts, top_k, value_counts, with_period_change, with_share_of_total,
 )
@@ -39,11 +39,12 @@ def top_categories_by_postings(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def salary_centre(clean: DataFrame, digits: int | None = 2) -> DataFrame:
-    m = exact_median("salary_midpoint")
-    a = F.avg("salary_midpoint")
+    base = with_median(clean.agg(F.avg("salary_midpoint").alias("average_salary")), clean, [],
+                       "salary_midpoint", "median_salary")
+    m, a = F.col("median_salary"), F.col("average_salary")
     if digits is not None:
         m, a = F.round(m, digits), F.round(a, digits)
-    return clean.agg(m.alias("median_salary"), a.alias("average_salary"))
+    return base.select(m.alias("median_salary"), a.alias("average_salary"))
 
 
 def salary_median_and_average(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,12 +174,14 @@ def agency_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def days_open_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per category: postings, postings with a span, median days open and reversed spans."""
-    return load_clean(spark, source_dir).groupBy("job_category_clean").agg(
+    clean = load_clean(spark, source_dir)
+    agg = clean.groupBy("job_category_clean").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count("days_open").alias("with_days"),
-        exact_median(F.col("days_open").cast("double")).alias("median_days_open"),
         count_where(F.col("days_open") < 0).alias("negative_spans"),
     )
+    out = with_median(agg, clean, ["job_category_clean"], "days_open", "median_days_open")
+    return out.select("job_category_clean", "postings", "with_days", "median_days_open", "negative_spans")
 
 
 _BAND_NAMES = ["under_50k", "band_50k_75k", "band_75k_100k", "band_100k_150k", "over_150k"]

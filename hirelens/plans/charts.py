@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators.aggregates import count_distinct_with_null, exact_median
+from hirelens.operators.aggregates import count_distinct_with_null, median_by, with_median
 from hirelens.operators.frames import group_counts, histogram, top_k
 from hirelens.plans.cleaning import load_clean
 
@@ -32,9 +32,7 @@ def chart_postings_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _top_medians(clean: DataFrame, key: str, k: int) -> DataFrame:
-    med = (clean.filter(F.col(key).isNotNull())
-           .groupBy(key).agg(exact_median("salary_midpoint").alias("median_salary"))
-           .filter(F.col("median_salary").isNotNull()))
+    med = median_by(clean.filter(F.col(key).isNotNull()), [key], "salary_midpoint", "median_salary")
     return top_k(med, k, [F.desc("median_salary"), F.asc(key)]).orderBy("median_salary", F.desc(key))
 
 
@@ -55,27 +53,28 @@ def salary_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def eda_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings, advertised positions, agencies, categories, mean and median pay (unrounded)."""
-    return load_clean(spark, source_dir).agg(
+    clean = load_clean(spark, source_dir)
+    base = clean.agg(
         F.count(F.lit(1)).alias("postings"),
         F.coalesce(F.sum("number_of_positions"), F.lit(0.0)).alias("advertised_positions"),
         F.count_distinct("agency_clean").alias("agencies"),
         F.count_distinct("job_category_clean").alias("categories"),
         F.avg("salary_midpoint").alias("average_salary"),
-        exact_median("salary_midpoint").alias("median_salary"),
     )
+    return with_median(base, clean, [], "salary_midpoint", "median_salary")
 
 
 def category_pay(clean: DataFrame, min_postings: int = 10, top_n: int = 10,
                  with_mean: bool = True) -> DataFrame:
     """Categories with at least ``min_postings`` salaried rows, top ``top_n`` by median."""
-    aggs = [F.count("salary_midpoint").alias("salaried"),
-            exact_median("salary_midpoint").alias("median_salary")]
+    rows = clean.filter(F.col("job_category_clean").isNotNull())
+    aggs = [F.count("salary_midpoint").alias("salaried")]
     if with_mean:
         aggs.append(F.avg("salary_midpoint").alias("average_salary"))
-    agg = (clean.filter(F.col("job_category_clean").isNotNull())
-           .groupBy("job_category_clean").agg(*aggs)
-           .filter(F.col("salaried") >= min_postings))
-    return top_k(agg, top_n, [F.desc("median_salary"), F.asc("job_category_clean")])
+    agg = rows.groupBy("job_category_clean").agg(*aggs).filter(F.col("salaried") >= min_postings)
+    agg = with_median(agg, rows, ["job_category_clean"], "salary_midpoint", "median_salary")
+    cols = ["job_category_clean", "salaried", "median_salary"] + (["average_salary"] if with_mean else [])
+    return top_k(agg.select(*cols), top_n, [F.desc("median_salary"), F.asc("job_category_clean")])
 
 
 def category_pay_table(spark: SparkSession, source_dir: str) -> DataFrame:
