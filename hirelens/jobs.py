@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "validate_landed_files": landing.validate_landed_files,
     "normalise_headers": landing.normalise_headers,
     "landed_quality_report": landing.landed_quality_report,
+    "landed_vs_snapshot_overlap": landing.landed_vs_snapshot_overlap,
     # the refresh run and its outputs
     "clean_postings": report.clean_postings,
     "publish_postings_table": report.publish_postings_table,
@@ -62,6 +63,8 @@ JOBS: dict[str, Job] = {
     "experience_level_counts": analyses.experience_level_counts,
     "posting_type_counts": analyses.posting_type_counts,
     "agency_monthly_trend": analyses.agency_monthly_trend,
+    "agency_postings_by_year": analyses.agency_postings_by_year,
+    "stale_open_postings": analyses.stale_open_postings,
     "days_open_by_category": analyses.days_open_by_category,
     "salary_band_by_agency": analyses.salary_band_by_agency,
     "postings_vs_positions_by_category": analyses.postings_vs_positions_by_category,

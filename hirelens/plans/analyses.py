@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions import BAND_LABELS, salary_band_order
+from hirelens.functions import BAND_LABELS, floor_days_between, salary_band_order
 from hirelens.operators.aggregates import count_where, with_median
 from hirelens.operators.frames import (
     dense_rank_desc, group_counts, top_k, value_counts, with_period_change, with_share_of_total,
@@ -172,6 +172,47 @@ def agency_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
             .orderBy("agency_clean", "posting_month"))
 
 
+def agency_postings_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings, vacancies and exact median pay per agency and posting year, with the yearly change.
+
+    For year-over-year reviews of each agency's hiring: ``prior_year`` is the
+    agency's postings in its previous year with postings, ``yoy_pct`` the change
+    in percent.  Rows without an agency or a posting date are left out.
+    """
+    clean = (load_clean(spark, source_dir)
+             .filter(F.col("agency_clean").isNotNull() & F.col("posting_year").isNotNull()))
+    keys = ["agency_clean", "posting_year"]
+    agg = clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum(F.coalesce(F.col("number_of_positions"), F.lit(0.0))).alias("vacancies"))
+    agg = with_median(agg, clean, keys, "salary_midpoint", "median_salary")
+    out = with_period_change(agg, "posting_year", "postings", by=["agency_clean"],
+                             prior="prior_year", change="yoy_pct")
+    return (out.select(*keys, "postings", "vacancies", F.round("median_salary", 2).alias("median_salary"),
+                       "prior_year", "yoy_pct")
+            .orderBy(*keys))
+
+
+STALE_AFTER_DAYS = 365
+
+
+def stale_open_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings still open on the snapshot date although posted more than a year before it.
+
+    Open means no end date, or an end date after the snapshot (process) date.
+    Such listings are usually ones nobody closed; ``age_days`` is the whole days
+    from posting to snapshot, oldest first.  A plain filter, so it runs map-side
+    before the final sort.
+    """
+    age = floor_days_between("posting_date", "process_date")
+    still_open = F.col("post_until").isNull() | (F.col("post_until") > F.col("process_date"))
+    return (load_clean(spark, source_dir)
+            .select("posting_key", "job_id", "agency_clean", "business_title", "posting_date", "post_until",
+                    "process_date", age.alias("age_days"))
+            .filter(still_open & (F.col("age_days") > STALE_AFTER_DAYS))
+            .orderBy(F.desc("age_days"), F.asc_nulls_first("posting_key")))
+
+
 def days_open_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per category: postings, postings with a span, median days open and reversed spans."""
     clean = load_clean(spark, source_dir)
