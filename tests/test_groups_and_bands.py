@@ -84,3 +84,34 @@ def test_band_classifier_beats_majority_by_ten_points(spark):
     unlabelled = clean.filter(F.col("salary_band").isNull()).count()
     assert len(rows) == unlabelled
     assert {r["predicted_band"] for r in rows} <= set(BAND_LABELS)
+
+
+def test_components_match_union_find_on_scrambled_chains_and_stars(spark):
+    import random
+
+    rnd = random.Random(5)
+    names = [f"n{i:04d}" for i in range(600)]
+    rnd.shuffle(names)
+    edges = [(names[i], f"c{i}") for i in range(299)] + [(names[i + 1], f"c{i}") for i in range(299)]
+    edges += [(names[i], "hub") for i in range(300, 500)]  # one group holding a third of the nodes
+    edges += [(names[i], f"pair{i // 2}") for i in range(500, 580)]
+    edges += [(names[i], f"solo{i}") for i in range(580, 600)]
+    parent = {n: n for n, _ in edges}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for n, g in edges:
+        if g in first:
+            a, b = find(n), find(first[g])
+            parent[max(a, b)] = min(a, b)
+        else:
+            first[g] = n
+    want = {n: find(n) for n in parent}
+    df = spark.createDataFrame(edges, "node string, group string").repartition(5)
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == want
