@@ -35,8 +35,13 @@ def median_by(df: DataFrame, keys: Sequence[str], value: Column | str, name: str
     v = F.col(value) if isinstance(value, str) else value
     pairs = (df.select(*k, v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
              .groupBy(*k, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # The task ids are fixed by one reliable checkpoint: both uses below must see
+    # the same ranges, and the checkpoint also cuts the lineage.
+    from hirelens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     ranged = (pairs.repartitionByRange(*[F.asc_nulls_first(c) for c in k], F.asc("_v"))
-              .withColumn("_p", F.spark_partition_id()))
+              .withColumn("_p", F.spark_partition_id())).checkpoint()
     local = ranged.withColumn("_cum", F.sum("_c").over(Window.partitionBy("_p", *k).orderBy("_v")))
     spans = ranged.groupBy("_p", *k).agg(F.sum("_c").alias("_n"))
     group = Window.partitionBy(*k)

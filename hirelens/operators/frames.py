@@ -67,7 +67,12 @@ def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     by the data.  The ranks are then joined back on the value.
     """
     values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    parts = values.repartitionByRange(F.desc("_v")).withColumn("_p", F.spark_partition_id())
+    # The task ids are fixed by one reliable checkpoint: both uses below must see
+    # the same ranges, and the checkpoint also cuts the lineage.
+    from hirelens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    parts = values.repartitionByRange(F.desc("_v")).withColumn("_p", F.spark_partition_id()).checkpoint()
     local = parts.withColumn("_i", F.row_number().over(Window.partitionBy("_p").orderBy(F.desc("_v"))))
     sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_o"))
