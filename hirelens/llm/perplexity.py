@@ -32,10 +32,10 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS_COUNTED = "#*$%&|<>"
 #: Width of a band in robust standard deviations, and its least width in nats per symbol.
-BAND_DEVIATIONS = 6.0
-LEAST_WIDTH = 0.15
+BAND_DEVIATIONS = 5.0
+LEAST_WIDTH = 0.12
 #: A text of n symbols may lie this much over the root of n further out.
-SHORT_TEXT_WIDTH = 6.0
+SHORT_TEXT_WIDTH = 4.0
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -51,14 +51,16 @@ def _fold() -> np.ndarray:
 
 
 _FOLD = _fold()
+#: Symbols that count each time: letters and the bytes of other characters.
+_RUNS = np.r_[np.zeros(2, bool), np.ones(26, bool), np.zeros(12, bool), np.ones(24, bool)]
 
 
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text number, code) of the n-gram that ends at each symbol; texts begin after ORDER - 1 spaces."""
     data, bounds = bytes_of(texts)
     symbols = _FOLD[data]
-    blank = symbols == 0
-    keep = ~(blank & np.r_[True, blank[:-1]])  # runs of white space count once
+    before = np.r_[0, symbols[:-1]]
+    keep = (symbols != before) | _RUNS[symbols]  # a run of spaces, digits or one mark counts once
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[keep]
     symbols = symbols[keep]
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)

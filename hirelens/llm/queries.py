@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import perplexity, simhash, toxicity
+from hirelens.llm import decontamination, lines, packing, perplexity, sequence_model, simhash, token_files, toxicity
+
+
+def word_tokenizer() -> str:
+    """Path of the tokenizer whose ids the token jobs write, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,3 +39,31 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word statistics and perplexity of each document, and whether it is kept."""
     return perplexity.judged(table(spark, source_dir, "documents")).select(
         "doc_id", *perplexity.STATISTICS, "base_failed", "kept", "lang", "perplexity", "lower", "upper")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.packed(table(spark, source_dir, "documents"), word_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_in_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as read back from the binary token files."""
+    files = token_files.write(table(spark, source_dir, "documents"), word_tokenizer())
+    return token_files.read(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document, its text without the lines that repeat an earlier one."""
+    return lines.without_repeated_lines(table(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each benchmark item found in a document, with its place and similarity."""
+    return decontamination.leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned from nine tenths of the documents."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
+    return sequence_model.scored(table(spark, source_dir, "documents"), part == 0)

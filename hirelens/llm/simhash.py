@@ -164,3 +164,17 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     classes = by_fp.groupBy("component").agg(F.min("first").alias("component_id"))
     by_fp = by_fp.join(classes, "component").select("fp", "component_id")
     return fps.join(by_fp, "fp").select("doc_id", "fp", "component_id")
+
+
+def one_of_each_class(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``docs``, as they are, with one left of each near-duplicate class.
+
+    The one with the smallest doc_id stays (a null is smallest), then that with
+    the smallest hashed text; of rows that agree in both, one.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("_text"))
+    classes = near_duplicate_classes(docs.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
+    first = classes.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.doc_id").alias("_doc"), F.col("doc_id._text").alias("_of"))
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    return (rows.join(first, rows["doc_id"].eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_of")), "left_semi")
+            .dropDuplicates(["doc_id", "_text"]).drop("_text"))

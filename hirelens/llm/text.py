@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Bytes of text that one numpy pass works on; a longer text is a pass of its own.
 PASS_BYTES = 2_000_000
@@ -43,9 +44,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
-_LOWER_BYTE = _BYTE.copy()
-_LOWER_BYTE[65:91] = _BYTE[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: Longer words are hashed one by one.
+LONG_WORD = 256
 
 #: Which bytes lie inside a word: all but white space, or letters, digits and non-ASCII only.
 NOT_SPACE = np.ones(256, bool)
@@ -81,21 +83,30 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words(texts: pa.Array, lower: bool = False, inside_word: np.ndarray = NOT_SPACE) -> Words:
     """64-bit hashes of all words; ``lower`` folds A-Z.  Null texts have none."""
     data, bounds = bytes_of(texts)
-    if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
-    inside = inside_word[data]
-    opens = np.empty(len(data), bool)
-    opens[0] = True
-    opens[1:] = ~inside[:-1]
-    opens[bounds[:-1][bounds[:-1] < len(data)]] = True
-    starts = np.flatnonzero(opens & inside)
-    first = np.searchsorted(starts, bounds)
-    if not len(starts):
-        return Words(np.zeros(0, np.uint64), first)
-    place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
-    powers = np.cumprod(np.full(int(place.max()) + 1, _MULTIPLIER, np.uint64))
-    values = np.where(inside, (_LOWER_BYTE if lower else _BYTE)[data], np.uint64(0)) * powers[place]
-    return Words(mix(np.add.reduceat(values, starts)), first)
+    inside = np.zeros(len(data) + 1, bool)
+    np.take(inside_word, data, out=inside[:-1])
+    opens, closes = inside[:-1].copy(), inside[:-1] & ~inside[1:]
+    opens[1:] &= ~inside[:-2]
+    cuts = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]  # a text's end is a word's end
+    opens[cuts] = inside[cuts]
+    closes[cuts - 1] = inside[cuts - 1]
+    starts = np.flatnonzero(opens)
+    length = np.flatnonzero(closes) + 1 - starts
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:-8] = _LOWER[data] if lower else data
+    eight = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    hashes = length.astype(np.uint64) * _MULTIPLIER
+    rest = np.flatnonzero(length <= LONG_WORD)
+    done = 0
+    while len(rest):
+        left = np.minimum(length[rest] - done, 8).astype(np.uint64)
+        part = eight[starts[rest] + done] & (np.uint64(2**64 - 1) >> (np.uint64(64) - np.uint64(8) * left))
+        hashes[rest] = mix(hashes[rest] ^ part) * _MULTIPLIER
+        done += 8
+        rest = rest[length[rest] > done]
+    for k in np.flatnonzero(length > LONG_WORD):
+        hashes[k] = xxhash.xxh64_intdigest(padded[starts[k]: starts[k] + length[k]].tobytes())
+    return Words(hashes, np.searchsorted(starts, bounds))
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
