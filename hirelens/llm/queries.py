@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontamination, lines, packing, perplexity, sequence_model, simhash, token_files, toxicity
+from hirelens.llm import decontamination, lines, packing, perplexity, sequence_model, simhash, substrings, token_files, toxicity
 
 
 def word_tokenizer() -> str:
@@ -67,3 +67,9 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's log10 probability, learned from nine tenths of the documents."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
     return sequence_model.scored(table(spark, source_dir, "documents"), part == 0)
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of each document without the 400-byte strings that occur elsewhere."""
+    rest = substrings.without_repeated_strings(table(spark, source_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
