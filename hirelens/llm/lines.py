@@ -64,7 +64,8 @@ def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
                                        .bitwiseOR(s.cast("long").bitwiseAND(F.lit(2**32 - 1)))))
     size = F.size("shingles")
     first = F.slice(ordered, 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    return lines.select("id", size.alias("size"), F.posexplode(first).alias("place", "key"))
+    hashes = F.transform(first, lambda s: F.shiftright(F.shiftleft(s, 32), 32).cast("int"))
+    return lines.select("id", size.alias("size"), F.posexplode(hashes).alias("place", "key"))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
