@@ -71,5 +71,10 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remains of each document without the 400-byte strings that occur elsewhere."""
-    rest = substrings.without_repeated_strings(table(spark, source_dir, "documents"))
-    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = table(spark, source_dir, "documents")
+    changed = substrings.repeated_strings(docs).withColumn("sha", F.sha2("kept", 256)).drop("kept")
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("key"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha"))
+    return whole.join(changed, "key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("sha", "whole_sha").alias("kept_sha256"))

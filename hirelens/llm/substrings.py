@@ -8,7 +8,8 @@ equal strings the anchors are the same, but for their edges, and so are the
 twice can begin a repeated string.  Their strings are compared by 64-bit hashes,
 all of them, so that the result does not depend on the choice of anchors.
 
-Equal texts are worked on once; all their bytes are repeated.
+Equal texts are worked on once; all their bytes are repeated.  So are equal
+stretches between anchors: of all that hold the same strings, one hands them on.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ class Hashes:
         self._sums = np.r_[np.uint64(0), np.cumsum(_VALUE[data] * power(_FACTOR)[:-1])]
         self._down = power(_INVERSE)
 
-    def of(self, at: np.ndarray, length: int) -> np.ndarray:
+    def of(self, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         return mix((self._sums[at + length] - self._sums[at]) * self._down[at])
 
 
@@ -95,33 +96,53 @@ def _covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """What is left of each text's UTF-8 bytes without the strings of ``length`` bytes that start twice or more.
+def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """What changes in each text that holds a string of ``length`` bytes which starts twice or more.
 
-    Columns: doc_id, n_bytes, n_removed, n_spans (removed runs), kept (binary).
-    ``length`` is 300 at least.  Null and empty texts have no bytes; repeated rows are copies.
+    Columns: key (``xxhash64`` of the text), n_removed (bytes), n_spans (removed
+    runs), kept (the remaining UTF-8 bytes).  ``length`` is 288 at least.
     """
     if length < NAME_BYTES + 2 * WINDOW:
         raise ValueError("length is too small for the anchors")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = stored(rows.filter(F.octet_length("text") >= length).groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies")), "texts")
-    sampled = stored(_sampled(texts), "anchors")
+    rows = docs.filter(F.octet_length("text") >= length).select(F.xxhash64("text").alias("key"), "text")
+    sampled = stored(_sampled(rows), "anchors")
     twice = sampled.groupBy("name").count().filter("count > 1").select("name")
     places = sampled.join(twice, "name", "left_semi").groupBy("key").agg(F.collect_list("place").alias("places"))
-    some = stored(texts.join(places, "key"), "texts-with-repeats")
+    texts = stored(rows.join(places, "key").dropDuplicates(["key"]), "texts-with-repeats")
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                data, _ = bytes_of(batch.column(1).slice(k, 1))
+                own = anchors(hashes := Hashes(data), len(data))
+                own = own[: np.searchsorted(own, len(data) - length, side="right")]
+                width = np.diff(own)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.of(own[:-1], width + length - 1).view(np.int64)), pa.array(np.full(len(width), batch.column(0)[k].as_py(), np.int64)),
+                     pa.array(own[:-1].astype(np.int32)), pa.array(width.astype(np.int32))], ["stretch", "key", "place", "width"])
+
+    parts = stored(texts.select("key", "text").mapInArrow(stretches, "stretch long, key long, place int, width int"), "stretches")
+    first = (parts.groupBy("stretch").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first"))
+             .filter("n > 1").select("stretch", "first"))
+    equal = (parts.join(first, "stretch").groupBy("key").agg(F.collect_list(F.struct(
+        "place", "width", (F.struct("key", "place") == F.col("first")).alias("is_first"))).alias("equal")))
 
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 data, _ = bytes_of(batch.column(1).slice(k, 1))
                 hashes = Hashes(data)
+                times = np.ones(len(data), np.int8)
+                for part in batch.column(3)[k].as_py() or []:
+                    times[part["place"]: part["place"] + part["width"]] = 2 if part["is_first"] else 0
                 at = _candidates(data, hashes, np.array(batch.column(2)[k].as_py()), length)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.of(at, length).view(np.int64)), pa.array(np.full(len(at), batch.column(0)[k].as_py())),
-                                                  pa.array(at.astype(np.int32))], ["string", "key", "place"])
+                at = at[times[at] > 0]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.of(at, length).view(np.int64)), pa.array(np.full(len(at), batch.column(0)[k].as_py(), np.int64)),
+                                                  pa.array(at.astype(np.int32)), pa.array(times[at])], ["string", "key", "place", "times"])
 
-    found = some.select("key", "text", "places").mapInArrow(starts, "string long, key long, place int")
+    found = texts.join(equal, "key", "left").select("key", "text", "places", "equal").mapInArrow(starts, "string long, key long, place int, times byte")
     # Most candidates are repeated; those that occur once are the shorter list.
-    once = (found.groupBy("string").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
+    once = (found.groupBy("string").agg(F.sum("times").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
             .filter("n = 1").groupBy("key").agg(F.collect_list("place").alias("once")))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +158,19 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
             if out:
                 yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("key", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    cut = (some.filter("copies = 1").select("key", "text", "places").join(once, "key", "left")
+    copies = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).cast("long").alias("n_removed")).filter("n > 1")
+    whole = copies.select("key", "n_removed", F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"))
+    cut = (texts.select("key", "text", "places").join(copies, "key", "left_anti").join(once, "key", "left")
            .mapInArrow(spans, "key long, n_removed long, n_spans long, kept binary"))
-    whole = texts.filter("copies > 1").select("key", F.octet_length("text").cast("long").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
-                                              F.lit(b"").alias("kept"))
-    changed = stored(cut.unionByName(whole), "changed-texts")
-    return rows.join(changed, "key", "left").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept", F.col("text").cast("binary")).alias("kept"))
+    return stored(cut.unionByName(whole), "changed-texts")
+
+
+def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with ``kept``, the UTF-8 bytes that remain of each text; null and empty texts have none.
+
+    Repeated rows are copies of each other and lose all their bytes if they have ``length``.
+    """
+    changed = repeated_strings(docs, length).select(F.col("key").alias("_key"), F.col("kept").alias("_kept"))
+    rows = docs.drop("kept")
+    return (rows.join(changed, F.xxhash64("text") == F.col("_key"), "left")
+            .withColumn("kept", F.coalesce("_kept", F.col("text").cast("binary"), F.lit(b""))).drop("_key", "_kept"))
