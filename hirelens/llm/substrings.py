@@ -8,8 +8,7 @@ equal strings the anchors are the same, but for their edges, and so are the
 twice can begin a repeated string.  Their strings are compared by 64-bit hashes,
 all of them, so that the result does not depend on the choice of anchors.
 
-Equal texts are worked on once; all their bytes are repeated.  So are equal
-stretches between anchors: of all that hold the same strings, one hands them on.
+Equal texts are worked on once; all their bytes are repeated.
 """
 
 from __future__ import annotations
@@ -110,39 +109,18 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = sampled.join(twice, "name", "left_semi").groupBy("key").agg(F.collect_list("place").alias("places"))
     texts = stored(rows.join(places, "key").dropDuplicates(["key"]), "texts-with-repeats")
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                data, _ = bytes_of(batch.column(1).slice(k, 1))
-                own = anchors(hashes := Hashes(data), len(data))
-                own = own[: np.searchsorted(own, len(data) - length, side="right")]
-                width = np.diff(own)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.of(own[:-1], width + length - 1).view(np.int64)), pa.array(np.full(len(width), batch.column(0)[k].as_py(), np.int64)),
-                     pa.array(own[:-1].astype(np.int32)), pa.array(width.astype(np.int32))], ["stretch", "key", "place", "width"])
-
-    parts = stored(texts.select("key", "text").mapInArrow(stretches, "stretch long, key long, place int, width int"), "stretches")
-    first = (parts.groupBy("stretch").agg(F.count("*").alias("n"), F.min(F.struct("key", "place")).alias("first"))
-             .filter("n > 1").select("stretch", "first"))
-    equal = (parts.join(first, "stretch").groupBy("key").agg(F.collect_list(F.struct(
-        "place", "width", (F.struct("key", "place") == F.col("first")).alias("is_first"))).alias("equal")))
-
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 data, _ = bytes_of(batch.column(1).slice(k, 1))
                 hashes = Hashes(data)
-                times = np.ones(len(data), np.int8)
-                for part in batch.column(3)[k].as_py() or []:
-                    times[part["place"]: part["place"] + part["width"]] = 2 if part["is_first"] else 0
                 at = _candidates(data, hashes, np.array(batch.column(2)[k].as_py()), length)
-                at = at[times[at] > 0]
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.of(at, length).view(np.int64)), pa.array(np.full(len(at), batch.column(0)[k].as_py(), np.int64)),
-                                                  pa.array(at.astype(np.int32)), pa.array(times[at])], ["string", "key", "place", "times"])
+                                                  pa.array(at.astype(np.int32))], ["string", "key", "place"])
 
-    found = texts.join(equal, "key", "left").select("key", "text", "places", "equal").mapInArrow(starts, "string long, key long, place int, times byte")
+    found = texts.select("key", "text", "places").mapInArrow(starts, "string long, key long, place int")
     # Most candidates are repeated; those that occur once are the shorter list.
-    once = (found.groupBy("string").agg(F.sum("times").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
+    once = (found.groupBy("string").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
             .filter("n = 1").groupBy("key").agg(F.collect_list("place").alias("once")))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
