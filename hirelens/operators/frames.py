@@ -65,13 +65,17 @@ def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     number of values in the partitions before it.  The offsets table has one
     row per partition, so its broadcast is bounded by the partition count, not
     by the data.  The ranks are then joined back on the value.
+
+    The rows are checkpointed first: a mean that is worked out twice can differ
+    in its last bits, and would then miss its own rank.
     """
-    values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    # The task ids are fixed by one reliable checkpoint: both uses below must see
-    # the same ranges, and the checkpoint also cuts the lineage.
     from hirelens.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
+    values = df.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    # The task ids are fixed by one reliable checkpoint: both uses below must see
+    # the same ranges, and the checkpoint also cuts the lineage.
     parts = values.repartitionByRange(F.desc("_v")).withColumn("_p", F.spark_partition_id()).checkpoint()
     local = parts.withColumn("_i", F.row_number().over(Window.partitionBy("_p").orderBy(F.desc("_v"))))
     sizes = local.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))

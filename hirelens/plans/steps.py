@@ -11,6 +11,8 @@ from hirelens.plans.cleaning import (
     COPIES, clean_snapshot, clean_with_copies, deduplicate, load_clean, quality_report_frame, standardise,
 )
 from hirelens.schema import DATE_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
+from hirelens.session import new_run_dir
+from hirelens.sources.sinks import write_json
 from hirelens.sources.tables import read_posting_raw
 
 
@@ -75,8 +77,11 @@ def surplus_key_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The one-row cleaning report of the raw snapshot (see ``run_clean`` for the JSON file)."""
-    return quality_report_frame(read_posting_raw(spark, source_dir), clean_snapshot(spark, source_dir))
+    """The one-row cleaning report of the raw snapshot, written as a JSON document and read back."""
+    report = quality_report_frame(read_posting_raw(spark, source_dir), clean_snapshot(spark, source_dir))
+    path = f"{new_run_dir(spark, 'quality_report')}/quality_report"
+    write_json(report, path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def coercion_loss_counts(spark: SparkSession, source_dir: str) -> DataFrame:

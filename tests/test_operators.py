@@ -70,3 +70,11 @@ def test_dense_rank_desc_matches_window_rank_with_nulls_last(spark):
 def test_dense_rank_desc_all_null(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "id long, v double")
     assert [r.rank for r in dense_rank_desc(df, "v", "rank").collect()] == [1, 1]
+
+
+def test_dense_rank_of_values_that_change_when_worked_out_again(spark):
+    import random
+
+    value = F.udf(lambda k: k + random.random() / 2, "double").asNondeterministic()
+    rows = dense_rank_desc(spark.range(40).withColumn("x", value("id")), "x", "r").collect()
+    assert [r.r for r in sorted(rows, key=lambda r: -r.x)] == list(range(1, 41))

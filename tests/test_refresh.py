@@ -67,3 +67,31 @@ def test_merge_never_lets_a_stale_version_win(spark):
             latest[r.posting_key] = (r.posting_updated, r.feed_offset)
     for key, (pu, _) in latest.items():
         assert not _later(pu, merged[key].posting_updated)
+
+
+def test_merge_reaches_the_published_table_and_changes_nothing_twice(spark):
+    from collections import Counter
+
+    from hirelens.plans.cleaning import load_clean
+
+    src = data_dir("sf0.001")
+    newest = {r.posting_key: r.posting_updated for r in merge_refresh_into_postings(spark, src).collect()}
+    first = Counter(map(str, spark.table("job_postings").collect()))
+    rows = spark.table("job_postings").select("posting_key").collect()
+    assert Counter(r.posting_key for r in rows if r.posting_key is not None) == Counter(list(newest))
+    assert sum(r.posting_key is None for r in rows) == load_clean(spark, src).filter("posting_key is null").count()
+    merge_refresh_into_postings(spark, src).count()
+    assert Counter(map(str, spark.table("job_postings").collect())) == first
+
+
+def test_quality_report_is_left_as_json(spark):
+    import glob
+    import json
+
+    from hirelens.plans.steps import quality_report
+    from hirelens.session import output_root
+
+    row = quality_report(spark, data_dir("sf0.001")).first().asDict(recursive=True)
+    parts = glob.glob(f"{output_root(spark)}/runs/quality_report/*/quality_report/part-*")
+    written = [json.loads(line) for p in parts for line in open(p)]
+    assert {k: v for k, v in row.items() if v is not None} in written
