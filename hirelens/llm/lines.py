@@ -23,6 +23,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Shingles are counted in so many buckets, which bounds the table that orders them.
 RARITY_BUCKETS = 1 << 14
+#: Most line ids that are sent to every task (8 bytes each); more are joined by a shuffle.
+BROADCAST_IDS = 1 << 18
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,9 +39,9 @@ def _long_enough(line: Column) -> Column:
 
 def _shingles(line: Column) -> Column:
     """The set of hashes of all runs of five words, in lower case, between spaces."""
-    starts = lambda h: F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(h) - SHINGLE_WORDS))
-    return _with(F.transform(F.split(F.lower(line), " "), lambda word: F.hash(word)), lambda h: F.array_distinct(
-        F.transform(starts(h), lambda i: F.hash(*(F.get(h, i + k) for k in range(SHINGLE_WORDS))))))
+    run = lambda h: F.transform(h, lambda first, i: F.hash(first, *(F.get(h, i + k) for k in range(1, SHINGLE_WORDS))))
+    whole = lambda h: F.slice(run(h), F.lit(1), F.greatest(F.lit(1), F.size(h) - (SHINGLE_WORDS - 1)))
+    return F.array_distinct(_with(F.transform(F.split(F.lower(line), " "), lambda word: F.hash(word)), whole))
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
     counted = lines.select(F.explode("shingles").alias("s")).groupBy(bucket(F.col("s")).alias("bucket")).count()
     table = dict(counted.collect())  # a row for each bucket
     counts = F.split(F.lit(",".join(str(min(table.get(k, 0), 2**30)) for k in range(RARITY_BUCKETS))), ",").cast("array<long>")
-    ordered = F.array_sort(F.transform("shingles", lambda s: F.shiftleft(F.get(counts, bucket(s)), 32)
-                                       .bitwiseOR(s.cast("long").bitwiseAND(F.lit(2**32 - 1)))))
+    rarity = lambda s: F.coalesce(F.get(counts, bucket(s)), F.lit(0))
+    ordered = F.sort_array(F.transform("shingles", lambda s: F.shiftleft(rarity(s), 32).bitwiseOR(s.cast("long").bitwiseAND(F.lit(2**32 - 1)))))
     size = F.size("shingles")
     first = F.slice(ordered, 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
     hashes = F.transform(first, lambda s: F.shiftright(F.shiftleft(s, 32), 32).cast("int"))
@@ -74,11 +76,15 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     keys = _prefixes(lines, similarity)
     a, b = keys.alias("a"), keys.alias("b")
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
-                    & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
-                    & enough(room, F.col("a.size") + F.col("b.size")))
-             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    own = lambda side: lines.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_shingles"), F.col("at").alias(f"{side}_at"))
+    pairs = stored(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
+                          & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
+                          & enough(room, F.col("a.size") + F.col("b.size")))
+                   .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "line-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if 2 * pairs.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    met = lines.join(ids, "id", "left_semi")
+    own = lambda side: met.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_shingles"), F.col("at").alias(f"{side}_at"))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return (pairs.join(own("a"), "a").join(own("b"), "b")
             .filter(enough(common, F.size("a_shingles") + F.size("b_shingles"))).select("a", "b", "a_at", "b_at"))
