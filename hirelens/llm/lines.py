@@ -70,24 +70,48 @@ def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
     return lines.select("id", size.alias("size"), F.posexplode(hashes).alias("place", "key"))
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(a, b) ids of all pairs of ``distinct_lines`` whose shingles have at least this Jaccard similarity."""
-    enough = lambda common, total: common * (1 + similarity) >= total * similarity - 1e-9
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids``, a stored table, marked for a broadcast if it is small enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _shared_keys(lines: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``_prefixes`` whose key two different lines have, with the place of the line."""
     keys = _prefixes(lines, similarity)
-    a, b = keys.alias("a"), keys.alias("b")
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
+    found = keys.join(shared, "key", "left_semi")
+    return stored(stored(found, "shared-keys").join(lines.select("id", "at"), "id"), "shared-keys-with-places")
+
+
+def _like_an_earlier(lines: DataFrame, earlier: DataFrame, later: DataFrame, similarity: float) -> DataFrame:
+    """Ids in ``later`` that are similar to a line in ``earlier`` which has a common key and comes before."""
+    enough = lambda common, total: common * (1 + similarity) >= total * similarity - 1e-9
+    a, b = earlier.alias("a"), later.alias("b")
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = stored(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
+    pairs = stored(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.at") < F.col("b.at"))
                           & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
                           & enough(room, F.col("a.size") + F.col("b.size")))
                    .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if 2 * pairs.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    met = lines.join(ids, "id", "left_semi")
-    own = lambda side: met.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_shingles"), F.col("at").alias(f"{side}_at"))
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
+    met = lines.join(_few(ids), "id", "left_semi")
+    own = lambda side: met.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_shingles"))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (pairs.join(own("a"), "a").join(own("b"), "b")
-            .filter(enough(common, F.size("a_shingles") + F.size("b_shingles"))).select("a", "b", "a_at", "b_at"))
+    similar = pairs.join(own("a"), "a").join(own("b"), "b").filter(enough(common, F.size("a_shingles") + F.size("b_shingles")))
+    return stored(similar.select(F.col("b").alias("id")).distinct(), "similar-lines")
+
+
+def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Ids of the ``distinct_lines`` to which an earlier one has at least this Jaccard similarity.
+
+    Lines with a common key first meet the earliest of them alone.  Only those
+    that are not similar to it meet all others, so that a large group of near
+    copies does not make a pair of every two.
+    """
+    keys = _shared_keys(lines, similarity)
+    first = keys.groupBy("key").agg(F.min(F.struct("at", "id", "size", "place")).alias("first")).select("key", "first.*")
+    found = _like_an_earlier(lines, first, keys, similarity)
+    rest = keys.join(_few(found), "id", "left_anti")
+    return found.unionByName(_like_an_earlier(lines, keys, rest, similarity))
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -97,8 +121,7 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     that agree in both doc_id and text count as one document and stay alike.
     """
     lines = stored(distinct_lines(docs), "lines")
-    later = similar_lines(lines, similarity).select(F.when(F.col("a_at") < F.col("b_at"), F.col("b")).otherwise(F.col("a")).alias("id"))
-    kept = (lines.select("id", "at").join(later.distinct(), "id", "left_anti")
+    kept = (lines.select("id", "at").join(repeated_lines(lines, similarity), "id", "left_anti")
             .groupBy(F.col("at.doc_id").alias("_doc"), F.col("at.h").alias("_h")).agg(F.collect_list("at.n").alias("_kept")))
     rows = docs.drop("removed_lines").withColumn("_text", F.xxhash64("text"))
     joined = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_doc"]) & (rows["_text"] == kept["_h"]), "left")

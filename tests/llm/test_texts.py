@@ -34,11 +34,12 @@ def test_removed_strings_are_those_that_start_twice(spark, odd_docs):
 def test_similar_lines_are_found_like_by_comparing_all(spark):
     base = invented(11, 60).split(" ")
     texts = [" ".join(base), " ".join([*base[:-1], "new"]), " ".join(["new", *base[1:]]), " ".join(base[:30]), invented(12, 60), "one two three four five"]
+    texts += [" ".join([*base[k:], *(f"w{k}x{i}" for i in range(k))]) for k in range(1, 25)]  # a chain: each is like its neighbours, few are like the first
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     all_lines = lines.distinct_lines(docs).cache()
     sets = {r.at.doc_id: set(r.shingles) for r in all_lines.collect()}
-    expected = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
-    found = {tuple(sorted((r.a_at.doc_id, r.b_at.doc_id))) for r in lines.similar_lines(all_lines).collect()}
+    expected = sorted({b for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])})
+    found = sorted(r.at.doc_id for r in lines.repeated_lines(all_lines).join(all_lines, "id").collect())
     assert found == expected and expected
 
 
