@@ -32,7 +32,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARED_BLOCKS = 3
 #: Runs up to this length are compared pair by pair in one vector operation.
-SHORT_RUN = 32
+SHORT_RUN = 2
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -142,7 +142,11 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     masks = F.array(*(F.lit(m) for m in block_masks(max_distance)))
     dealt = (distinct.select("fp", F.posexplode(masks).alias("choice", "mask"))
              .select(F.xxhash64("choice", F.col("fp").bitwiseAND(F.col("mask"))).alias("key"), "fp"))
-    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
+    links = dealt.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
+    # One link for each choice of blocks at most: the lowest end stays, and the other ends are linked to it.
+    ends = links.groupBy("a").agg(F.collect_set("b").alias("ends")).withColumn("low", F.array_min("ends"))
+    return (ends.select("low", F.explode(F.transform("ends", lambda b: F.when(b == F.col("low"), F.col("a")).otherwise(b))).alias("a"))
+            .select("a", F.col("low").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
