@@ -1,6 +1,7 @@
 """Removal of lines that repeat an earlier line, word for word or nearly.
 
-Lines are sets of five-word shingles, compared by Jaccard similarity with an
+Lines with the same words, whatever their case and spacing, are one line.
+Others are sets of five-word shingles, compared by Jaccard similarity with an
 exact set-similarity join.  The shingles of a line are put in order of rarity;
 two lines as similar as asked for must then share one of their first few.
 Lines meet on these alone, and a pair goes on only if the lengths of the lines
@@ -32,27 +33,31 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _long_enough(line: Column) -> Column:
-    """Whether a line has five words; a shorter one is no evidence of copying and always stays."""
-    return F.substring_index(line, " ", SHINGLE_WORDS - 1) != line
+def _trimmed(line: Column) -> Column:
+    """``line`` without white space at its ends; empty for a blank line, which only parts others and always stays."""
+    return F.btrim(line, F.lit(" \t\v\f\r"))
 
 
-def _shingles(line: Column) -> Column:
-    """The set of hashes of all runs of five words, in lower case, between spaces."""
+def _shingles(words: Column) -> Column:
+    """The set of hashes of all runs of five words; none for fewer words."""
     run = lambda h: F.transform(h, lambda first, i: F.hash(first, *(F.get(h, i + k) for k in range(1, SHINGLE_WORDS))))
-    whole = lambda h: F.slice(run(h), F.lit(1), F.greatest(F.lit(1), F.size(h) - (SHINGLE_WORDS - 1)))
-    return F.array_distinct(_with(F.transform(F.split(F.lower(line), " "), lambda word: F.hash(word)), whole))
+    whole = lambda h: F.slice(run(h), F.lit(1), F.greatest(F.lit(0), F.size(h) - (SHINGLE_WORDS - 1)))
+    return F.array_distinct(_with(F.transform(words, lambda word: F.hash(word)), whole))
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different line with five words or more: id, first place (``at``), shingles.
+    """Each different line that is not blank: id, first place (``at``), shingles.
+
+    The id is a hash of the words in lower case.  Lines of fewer than five words
+    have no shingles: they repeat only lines with the same words.
 
     Places are ordered by doc_id, then a hash of the text for repeated doc_ids,
     then line number.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("h"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    return (lines.filter(_long_enough(F.col("line")))
-            .select(F.xxhash64("line").alias("id"), F.struct("doc_id", "h", "n").alias("at"), _shingles(F.col("line")).alias("shingles"))
+    return (lines.filter(_trimmed(F.col("line")) != "")
+            .select(F.struct("doc_id", "h", "n").alias("at"), F.split(F.lower(_trimmed(F.col("line"))), r"\s+").alias("words"))
+            .select(F.xxhash64("words").alias("id"), "at", _shingles(F.col("words")).alias("shingles"))
             .groupBy("id").agg(F.min("at").alias("at"), F.first("shingles").alias("shingles")))
 
 
@@ -117,7 +122,7 @@ def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFram
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with the texts' repeated lines taken out, and ``removed_lines``, how many.
 
-    Lines of fewer than five words stay, and so do null and empty texts.  Rows
+    Blank lines stay, and so do null and empty texts.  Rows
     that agree in both doc_id and text count as one document and stay alike.
     """
     lines = stored(distinct_lines(docs), "lines")
@@ -127,8 +132,8 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     joined = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_doc"]) & (rows["_text"] == kept["_h"]), "left")
 
     def rebuilt(parts: Column) -> Column:
-        short = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: ~_long_enough(F.get(parts, i)))
-        stay = F.array_sort(F.array_union(short, F.coalesce("_kept", F.array().cast("array<int>"))))
+        blank = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: _trimmed(F.get(parts, i)) == "")
+        stay = F.array_sort(F.array_union(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
         return F.struct(F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n").alias("text"),
                         (F.size(parts) - F.size(stay)).alias("removed"))
 

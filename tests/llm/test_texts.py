@@ -43,15 +43,22 @@ def test_similar_lines_are_found_like_by_comparing_all(spark):
     assert found == expected and expected
 
 
-def test_later_lines_go_and_short_ones_stay(spark, odd_docs):
+def test_later_lines_go_and_blank_ones_stay(spark, odd_docs):
     line = "a line of more than five words"
-    docs = spark.createDataFrame([(1, f"{line}\nYes.\n{line}", "en", "s", 1), (0, f"Yes.\n{line.upper()}", "en", "s", 1)], DOCS)
+    docs = spark.createDataFrame([(1, f"{line}\n\nYes.\n \nNo.\n{line}", "en", "s", 1), (0, f"Yes.\n\n{line.upper()}", "en", "s", 1)], DOCS)
     left = {r.doc_id: (r.text, r.removed_lines) for r in lines.without_repeated_lines(docs).collect()}
-    assert left == {0: (f"Yes.\n{line.upper()}", 0), 1: ("Yes.", 2)}
+    assert left == {0: (f"Yes.\n\n{line.upper()}", 0), 1: ("\n \nNo.", 3)}
     assert lines.without_repeated_lines(odd_docs).count() == odd_docs.count()
     assert lines.without_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_exact_repeats_go_whatever_parts_their_words(spark):
+    texts = ["All rights reserved.", "one\ttwo\tthree\tfour\tfive\tsix", "これは空白のない一行です。", "All rights", "one two three four"]
+    docs = spark.createDataFrame([(k, t, "en", "s", 1) for k, t in enumerate([*texts, *texts, "all  rights reserved.\r"])], DOCS)
+    left = {r.doc_id: (r.text, r.removed_lines) for r in lines.without_repeated_lines(docs).collect()}
+    assert left == {k: (texts[k], 0) if k < 5 else ("", 1) for k in range(11)}
+
+
 def test_fingerprint_classes_match_all_pairs(spark, odd_docs):
     rows = simhash.near_duplicate_classes(odd_docs).collect()
     assert len(rows) == odd_docs.count()
