@@ -1,6 +1,7 @@
 """Benchmark passages in documents.
 
-An item is looked for in windows as long as itself.  Windows and items have
+An item is looked for in windows as long as itself, or in the whole text where
+that is shorter.  Windows and items have
 SimHash fingerprints of their five-word shingles.  The 64 bits are cut into
 blocks: fingerprints within the radius differ in few bits in at least one
 block, so an index of the items by block gives all within the radius.  These
@@ -82,11 +83,11 @@ class Items:
         common = (self.counts[item] & Counter(window.tolist())).total()
         return common / (int(self.lengths[item]) + len(window) - common)
 
-    def found_in(self, texts: pa.Array, similarity: float) -> dict[tuple[int, int], tuple[float, int]]:
-        """(text number, item) with the similarity and first word of the best window."""
+    def found_in(self, texts: pa.Array, similarity: float) -> dict[tuple[int, int], tuple[float, int, int]]:
+        """(text number, item) with the similarity, first word and number of words of the best window."""
         w = words(texts, lower=True, inside_word=ALPHANUMERIC)
         h, at = shingles(w, SHINGLE_WORDS)
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
         if not len(h) or not len(self.ids):
             return best
         place = np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)
@@ -94,6 +95,14 @@ class Items:
         if not len(hits):
             return best
         owner = w.owner()[at]
+        # Whole texts, for longer items: of n shingles and at least one more, so many must be common.
+        size, common = (np.bincount(x, minlength=len(texts)) for x in (owner, owner[hits]))
+        for k in np.flatnonzero((size > 0) & (size < self.lengths.max()) & (common >= similarity * (size + 1) - 1e-9)):
+            start = int(np.searchsorted(owner, k))
+            whole = h[start: start + size[k]]
+            for item in self.within_radius(_fingerprint(_signs(whole).sum(axis=0)[None])[0]):
+                if self.lengths[item] > size[k] and (value := self.similarity(item, whole)) >= similarity:
+                    best[int(k), int(item)] = value, 0, int(size[k]) + SHINGLE_WORDS - 1
         for length in np.unique(self.lengths):
             # A window must hold so many known shingles; it then begins less than its length before the first of them.
             least = int(np.ceil(similarity * length - 1e-9))
@@ -113,8 +122,8 @@ class Items:
                         if self.lengths[item] == length:
                             value = self.similarity(item, h[start: start + length])
                             key = int(owner[start]), int(item)
-                            if value >= similarity and value > best.get(key, (0.0, 0))[0]:
-                                best[key] = value, int(at[start] - w.first[owner[start]])
+                            if value >= similarity and value > best.get(key, (0.0,))[0]:
+                                best[key] = value, int(at[start] - w.first[owner[start]]), int(length) + SHINGLE_WORDS - 1
         return best
 
 
@@ -143,8 +152,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
             items = known.value
             for batch in batches:
                 for b in passes(batch):
-                    rows = [(b.column(0)[k].as_py(), items.ids[i], first, int(items.lengths[i]) + SHINGLE_WORDS - 1, value)
-                            for (k, i), (value, first) in items.found_in(b.column(1), similarity).items()]
+                    rows = [(b.column(0)[k].as_py(), items.ids[i], first, n_words, value)
+                            for (k, i), (value, first, n_words) in items.found_in(b.column(1), similarity).items()]
                     if rows:
                         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows])
 

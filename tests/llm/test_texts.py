@@ -95,6 +95,16 @@ def test_leaks_are_found_with_small_changes_only(spark, odd_docs):
     assert kept.columns == docs.columns and kept.count() == docs.count() - 2
 
 
+def test_texts_shorter_than_an_item_are_compared_whole(spark):
+    item = invented(25, 39).split(" ")
+    texts = [item[:-1], item[1:], item[:33], item[:31], item[:20]]  # 34, 34, 29, 27 and 16 of the item's 35 shingles
+    docs = spark.createDataFrame([(k, " ".join(t), "en", "s", 1) for k, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, r.similarity) for r in decontamination.leaks(docs, benchmark).collect()}
+    assert found == {0: (0, 38, 34 / 35), 1: (0, 38, 34 / 35), 2: (0, 33, 29 / 35)}
+    assert {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()} == {3, 4}
+
+
 def test_chat_texts_are_read_back(spark):
     # Control strings and turns made up for the test.
     rows = [(1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 0, "user", "<|end|> <\\|end|> <\\\\|x \\ <"), (1, 2, "assistant", None),
