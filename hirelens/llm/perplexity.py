@@ -1,6 +1,6 @@
-"""Quality rules: simple counts first, then the perplexity of a character n-gram model.
+"""Quality rules: simple counts first, then the perplexities of characters and of words.
 
-The model is a modified Kneser-Ney model of order 4 over the lower-cased bytes
+The character model is a modified Kneser-Ney model of order 4 over the lower-cased bytes
 of the texts, folded to 64 symbols.  Spark counts the n-grams of all documents;
 there are 64 ** 4 of them at most, whatever the size of the corpus, so that the
 finished model always fits a broadcast: one sorted array of n-gram codes with
@@ -8,7 +8,9 @@ their log probabilities for each order.
 
 Per language, log perplexities spread around a median, more widely for short
 texts.  Documents outside the band around it, too surprising or too
-predictable, are rejected.
+predictable, are rejected.  So are documents whose words follow each other in too
+surprising an order, such as tables of real words.  Predictable words are no
+fault: they are mostly those of texts that occur several times.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from hirelens.llm.storage import stored
 from hirelens.llm.text import NOT_SPACE, bytes_of, passes, shingles, words
+from hirelens.llm.word_pairs import log_perplexities, text_key
 
 ORDER = 4
 SYMBOL_BITS = 6
@@ -36,6 +39,10 @@ BAND_DEVIATIONS = 5.0
 LEAST_WIDTH = 0.12
 #: A text of n symbols may lie this much over the root of n further out.
 SHORT_TEXT_WIDTH = 4.0
+#: The same for words, where the deviation is that of the upper half: repeated texts widen the lower one.
+WORD_DEVIATIONS = 2.0
+#: Symbols of text for each bucket of word pairs.
+BUCKET_SYMBOLS = 1 << 23
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -167,14 +174,14 @@ def _statistics(texts: pa.Array) -> list[np.ndarray]:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, word and line statistics, ``symbols`` and ``log_perplexity`` of every document."""
+    """doc_id, lang, word and line statistics, ``symbols``, ``log_perplexity`` and ``log_word_perplexity`` of every document."""
     table = count_ngrams(docs).toPandas()  # at most 64 ** ORDER rows
     model = kneser_ney(table["code"].to_numpy(), table["n"].to_numpy()) if len(table) else []
     known = docs.sparkSession.sparkContext.broadcast(model)
     schema = StructType(docs.select("doc_id", F.col("lang").cast("string")).schema.fields)
     for name in [*STATISTICS, "symbols"]:
         schema = schema.add(name, LongType())
-    schema = schema.add("log_perplexity", DoubleType())
+    schema = schema.add("log_perplexity", DoubleType()).add("key", LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,9 +192,11 @@ def measured(docs: DataFrame) -> DataFrame:
                 total = np.bincount(owner, _log_probability(known.value, codes), b.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("doc_id"), b.column("lang"), *map(pa.array, _statistics(texts)), pa.array(length),
-                     pa.array(-total / np.maximum(length, 1))], names=schema.names)
+                     pa.array(-total / np.maximum(length, 1)), b.column("key")], names=schema.names)
 
-    return docs.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(run, schema)
+    rows = docs.select("doc_id", F.col("lang").cast("string"), "text", text_key().alias("key")).mapInArrow(run, schema)
+    pairs = log_perplexities(docs, 1 + int(table["n"].sum()) // BUCKET_SYMBOLS)
+    return rows.join(pairs, "key", "left").drop("key")
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -201,12 +210,17 @@ def judged(docs: DataFrame) -> DataFrame:
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     middle = (rows.filter(~F.col("base_failed")).groupBy("lang")
-              .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"))
+              .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"),
+                   F.percentile_approx("log_word_perplexity", [0.5, 0.75], 10_000).alias("w"))
               .select(F.col("lang").alias("of"), F.col("q")[1].alias("middle"),
-                      F.greatest(F.lit(LEAST_WIDTH), BAND_DEVIATIONS * (F.col("q")[2] - F.col("q")[0]) / 1.349).alias("width")))
+                      F.greatest(F.lit(LEAST_WIDTH), BAND_DEVIATIONS * (F.col("q")[2] - F.col("q")[0]) / 1.349).alias("width"),
+                      (F.col("w")[0] + F.greatest(F.lit(LEAST_WIDTH), WORD_DEVIATIONS * (F.col("w")[1] - F.col("w")[0]) / 0.6745)).alias("most")))
     width = F.col("width") + SHORT_TEXT_WIDTH / F.sqrt(F.greatest("symbols", F.lit(1)))
     banded = (rows.join(middle, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
               .withColumn("lower", F.exp(F.col("middle") - width)).withColumn("upper", F.exp(F.col("middle") + width))
-              .withColumn("perplexity", F.exp("log_perplexity")))
+              .withColumn("perplexity", F.exp("log_perplexity"))
+              .withColumn("word_perplexity", F.exp("log_word_perplexity"))
+              .withColumn("word_upper", F.exp(F.col("most") + SHORT_TEXT_WIDTH / F.sqrt("n_pairs"))))
     inside = F.coalesce(F.col("perplexity").between(F.col("lower"), F.col("upper")), F.lit(True))
-    return banded.withColumn("kept", ~F.col("base_failed") & inside).drop("middle", "width")
+    usual = F.coalesce(F.col("word_perplexity") <= F.col("word_upper"), F.lit(True))
+    return banded.withColumn("kept", ~F.col("base_failed") & inside & usual).drop("middle", "width", "most", "n_pairs")

@@ -36,9 +36,9 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Word statistics and perplexity of each document, and whether it is kept."""
+    """Word statistics and perplexities of each document, and whether it is kept."""
     return perplexity.judged(table(spark, source_dir, "documents")).select(
-        "doc_id", *perplexity.STATISTICS, "base_failed", "kept", "lang", "perplexity", "lower", "upper")
+        "doc_id", *perplexity.STATISTICS, "base_failed", "kept", "lang", "perplexity", "lower", "upper", "word_perplexity", "word_upper")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.llm import chat, decontamination, lines, perplexity, sequence_model, simhash, substrings, toxicity
+from hirelens.llm import chat, decontamination, lines, perplexity, sequence_model, simhash, substrings, toxicity, word_pairs
 from tests.llm.conftest import DOCS, invented
 
 
@@ -172,6 +172,32 @@ def test_quality_rules_and_band(spark, odd_docs):
     assert len(odd) == odd_docs.count() and all(r.base_failed and not r.kept for r in odd if not (r.n_words or 0))
 
 
+def test_word_pairs_are_counted_over_all_texts(spark, odd_docs):
+    rows = [(r.doc_id, (r.text or "").encode().lower().split()) for r in odd_docs.collect()]
+    pairs, first = Counter(p for _, t in rows for p in zip(t, t[1:])), Counter(a for _, t in rows for a in t[:-1])
+    expected = {round(-sum(math.log((pairs[p] - 0.5) / first[p[0]]) for p in zip(t, t[1:])) / (len(t) - 1), 9) for _, t in rows if len(t) > 1}
+    found = {round(r.log_word_perplexity, 9) for r in word_pairs.log_perplexities(odd_docs, 3).collect()}
+    assert found == expected
+
+
+def test_real_words_in_no_order_are_rejected(spark):
+    # Made-up prose, in which each word has few successors, and the same words shuffled.
+    chance = np.random.default_rng(5)
+    vocabulary = sorted(set(invented(30, 3000).split(" ")))[:300]
+    after = chance.integers(0, len(vocabulary), (len(vocabulary), 4))
+
+    def prose() -> list[str]:
+        at = [int(chance.integers(len(vocabulary)))]
+        while len(at) < 300:
+            at.append(int(after[at[-1], chance.integers(4)]))
+        return [vocabulary[k] for k in at]
+
+    docs = [(k, " ".join(prose()), "en", "s", 1) for k in range(100)] + [(999, " ".join(chance.permutation(prose())), "en", "s", 1)]
+    rows = {r.doc_id: r for r in perplexity.judged(spark.createDataFrame(docs, DOCS)).collect()}
+    assert not rows[999].kept and rows[999].lower <= rows[999].perplexity <= rows[999].upper
+    assert all(rows[k].kept for k in range(100))
+
+
 def test_toxic_words_are_learned(spark, odd_docs):
     nasty = lambda k: invented(k, 60) + " vilest " + invented(k + 1, 20)  # a made-up insult
     docs = spark.createDataFrame([(k, nasty(k) if k % 4 == 0 else invented(k, 80), "en", "s", 1) for k in range(400)], DOCS)
