@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import decontamination, lines, packing, perplexity, sequence_model, simhash, substrings, token_files, toxicity
+from hirelens.llm import decontamination, lines, minhash, packing, perplexity, phrases, sequence_model, simhash, substrings, token_files, toxicity
 
 
 def word_tokenizer() -> str:
@@ -78,3 +78,14 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
     return whole.join(changed, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("sha", "whole_sha").alias("kept_sha256"))
+
+
+def documents_with_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's near-duplicate class by shared shingles; the first of each class is kept."""
+    classes = minhash.near_duplicate_classes(table(spark, source_dir, "documents"))
+    return classes.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def phrases_by_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(table(spark, source_dir, "documents"))
