@@ -41,7 +41,7 @@ PROPOSED_FROM = 2
 #: Proposals are kept in so many bits (as a power of two).
 PROPOSAL_BITS = 27
 #: Hashes that a task gathers before it counts them.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 #: Parts of one ranking that are cut to ``MOST`` before they meet.
 RANK_PARTS = 64
 
@@ -116,7 +116,7 @@ def phrase_counts(docs: DataFrame, longest: int, tables: list[np.ndarray]) -> Da
                     yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(np.full(len(n), size, np.int32)), pa.array(n)], ["phrase", "size", "n"])
 
         for batch in batches:
-            for b in passes(pieces(batch)):
+            for b in (b for part in passes(batch) for b in passes(pieces(part))):
                 runs = Runs(b, longest)
                 if len(tables) < 2:
                     held[0].append(runs.lang.view(np.uint64))
@@ -132,7 +132,7 @@ def phrase_counts(docs: DataFrame, longest: int, tables: list[np.ndarray]) -> Da
                     yield from counted()
         yield from counted()
 
-    rows = docs.mapInArrow(run, "phrase long, size int, n long")
+    rows = docs.mapInArrow(run, "phrase long, size int, n long").repartition("phrase")  # counted in each task already
     return rows.groupBy("phrase").agg(F.first("size").alias("size"), F.sum("n").alias("n"))
 
 
@@ -157,7 +157,7 @@ def described(docs: DataFrame, phrases: DataFrame, longest: int = LONGEST, bits:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [np.zeros(0, np.uint64) for _ in range(longest)]
         for batch in batches:
-            for b in passes(pieces(batch)):
+            for b in (b for part in passes(batch) for b in passes(pieces(part))):
                 runs = Runs(b, longest)
                 for k in range(1, longest):
                     at = np.flatnonzero(runs.whole[k] & in_table(sent.value, runs.hashes[k]))
