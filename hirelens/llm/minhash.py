@@ -7,14 +7,17 @@ packed into one signature, from which the similarity of two texts is estimated
 by counting bits.  What passes is confirmed on the full sets.
 
 At the least similarity two texts share no band with a chance of 4 in 10
-million.  The estimate lets everything through that lies within five standard
+million.  The estimate lets everything through that lies within four standard
 deviations.
 
 Texts that are linked belong to one class, so a large group of near copies
 needs no link for every two of them.  At first, each text is compared with one
 other of its bands: the least, which others are compared with too.  Classes that
-are still apart in a band try again with others, and the few that remain are
-compared with all texts that they share a band with.
+are still apart in a band try again with others, and what remains meets all
+texts that it shares a band with.  These may be many, like a large group of
+copies that were all changed a little too much.  Two texts have at most those
+shingles in common that are not theirs alone, so many of these pairs are ruled
+out before any text is read.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ BAND_ROWS = 5
 #: Bits kept of each minimum.
 BITS = 2
 #: Rounds in which classes try single texts before they meet all.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 #: Texts that are compared with the same one in one task.
 TOGETHER = 50
 
@@ -111,10 +114,10 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
 
 
 def least_equal(percent: int) -> int:
-    """How many of the kept minima two texts of this similarity have in common, less five standard deviations."""
+    """How many of the kept minima two texts of this similarity have in common, less four standard deviations."""
     chance = 2.0**-BITS
     equal = chance + (1 - chance) * percent / 100
-    return int(HASHES * equal - 5 * (HASHES * equal * (1 - equal)) ** 0.5)
+    return int(HASHES * equal - 4 * (HASHES * equal * (1 - equal)) ** 0.5)
 
 
 def _unequal(a: str, b: str) -> Column:
@@ -128,6 +131,20 @@ def _unequal(a: str, b: str) -> Column:
     return sum((count(s) for s in _SIGNATURE[1:]), count(_SIGNATURE[0]))
 
 
+def own_shingles(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(node, own): how many shingles each of the ``texts`` has that no other has; no row for none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in passes(batch):
+                hashes, first = shingle_sets(b.column("text"), shingle_words)
+                yield pa.RecordBatch.from_arrays([b.column("node").take(pa.array(np.repeat(np.arange(b.num_rows), np.diff(first)))), pa.array(hashes.view(np.int64))], ["node", "shingle"])
+
+    found = texts.mapInArrow(run, "node long, shingle long").repartition("shingle")
+    alone = found.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).filter("node = last")
+    return alone.groupBy("node").agg(F.count("*").alias("own"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The (hub, node) ``pairs`` whose full sets are similar enough; ``texts`` has the text of each node.
 
@@ -168,8 +185,8 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, shingle_word
     found = stored(signatures(docs, shingle_words), "signatures")
     place = F.struct("doc_id", "text_hash")
     sets = stored(found.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.min(place).alias("place"), *(F.first(c).alias(c) for c in ("bands", *_SIGNATURE))), "shingle-sets")
-    dealt = sets.select("node", *_SIGNATURE, F.explode("bands").alias("band"))
+        F.min("doc_id").alias("first"), F.min(place).alias("place"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", *_SIGNATURE))), "shingle-sets")
+    dealt = sets.select("node", "n_shingles", *_SIGNATURE, F.explode("bands").alias("band"))
     shared = dealt.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = stored(dealt.join(shared, "band"), "shared-bands")
     met = members.select("node").distinct().join(sets.select("node", "place.*"), "node")
@@ -187,7 +204,12 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, shingle_word
                      .groupBy("b.component").agg(F.min(F.struct(_unequal("a", "b").alias("unequal"), F.col("a.node").alias("hub"), F.col("b.node").alias("node"))).alias("best"))
                      .select("best.hub", "best.node"))
         else:
-            pairs = (members.alias("a").join(members.alias("b"), "band").filter((F.col("a.component") < F.col("b.component")) & (_unequal("a", "b") <= most))
+            own = own_shingles(texts.join(members.select("node").distinct(), "node"), shingle_words)
+            left = stored(members.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+                          .filter(100 * F.col("shared") >= percent * F.col("n_shingles")), "comparable-members")
+            common = F.least("a.shared", "b.shared")
+            may_reach = 100 * common >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - common)
+            pairs = (left.alias("a").join(left.alias("b"), "band").filter((F.col("a.component") < F.col("b.component")) & may_reach & (_unequal("a", "b") <= most))
                      .select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).distinct())
         new = stored(confirmed(stored(pairs, "similar-signatures"), texts, percent, shingle_words).distinct(), "near-duplicate-links")
         links = new if links is None else links.unionByName(new)
