@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.plans import analyses, bands, charts, checks, dashboard, groups, landing, refresh, report, steps
+from hirelens.plans import analyses, bands, charts, checks, dashboard, groups, incremental, job_market, landing, refresh, report, steps
 from hirelens.streaming import landing as stream_landing
 from hirelens.streaming import refresh as stream_refresh
 
@@ -72,6 +72,9 @@ JOBS: dict[str, Job] = {
     "approx_salary_quantiles_by_category": analyses.approx_salary_quantiles_by_category,
     "approx_distinct_titles_by_agency": analyses.approx_distinct_titles_by_agency,
     "approx_top_agencies": analyses.approx_top_agencies,
+    "demand_by_single_category": job_market.demand_by_single_category,
+    "agency_pay_for_same_titles": job_market.agency_pay_for_same_titles,
+    "skill_words_by_category": job_market.skill_words_by_category,
     # quality checks and profiles
     "dq_missing_dimensions": checks.dq_missing_dimensions,
     "dq_bad_salary_rows": checks.dq_bad_salary_rows,
@@ -103,6 +106,7 @@ JOBS: dict[str, Job] = {
     "sliced_extract": dashboard.sliced_extract,
     # refresh deliveries
     "merge_refresh_into_postings": refresh.merge_refresh_into_postings,
+    "incremental_refresh_run": incremental.incremental_refresh_run,
     "merged_postings_kpis": refresh.merged_postings_kpis,
     "posting_version_history": refresh.posting_version_history,
     "refresh_change_summary": refresh.refresh_change_summary,

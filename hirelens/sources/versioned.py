@@ -1,4 +1,4 @@
-"""Versioned parquet tables: upserts without deleting anything.
+"""Versioned parquet tables: replaced without deleting anything.
 
 Each write produces a complete new version folder ``<root>/v=<n>-<id>``; a
 version counts once its ``_SUCCESS`` marker exists, and readers take the
@@ -12,8 +12,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)-[0-9a-f]+$")
 
@@ -29,56 +28,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest completed version under ``root``, if any."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
-        return None
-    best: tuple[int, str] | None = None
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from every working directory."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if it is missing."""
+    fs, jpath = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Path of a completed version under ``root`` for each number; replays of one number are equal."""
+    found: dict[int, str] = {}
+    for name in children(spark, root):
         m = _VERSION.match(name)
-        if not m or not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        n = int(m.group(1))
-        if best is None or n > best[0]:
-            best = (n, status.getPath().toString())
-    return best[1] if best else None
+        if m and int(m.group(1)) not in found and exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[int(m.group(1))] = f"{root}/{name}"
+    return found
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    path = latest_version(spark, root)
-    return spark.read.parquet(path) if path else None
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Path of the newest completed version under ``root`` (with a number below ``before``), if any."""
+    found = {n: path for n, path in versions(spark, root).items() if before is None or n < before}
+    return found[max(found)] if found else None
 
 
 def write_version(df: DataFrame, root: str, n: int) -> str:
     path = f"{root}/v={n:012d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path
-
-
-def _key_match(old: DataFrame, new: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = old[k].eqNullSafe(new[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def upsert(spark: SparkSession, updates: DataFrame, root: str, keys: list[str], n: int) -> None:
-    """New version of the table at ``root``: old rows of other keys plus ``updates``.
-
-    Keys compare null-safely.  The anti-join shuffles old and updated rows by
-    key; the new version is written whole, so readers switch atomically.
-    """
-    old = read_latest(spark, root)
-    if old is None:
-        merged = updates
-    else:
-        upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
-        cond = None
-        for k in keys:
-            c = old[k].eqNullSafe(upd_keys[f"_u_{k}"])
-            cond = c if cond is None else cond & c
-        merged = old.join(upd_keys, cond, "left_anti").unionByName(updates.select(*old.columns))
-    write_version(merged, root, n)

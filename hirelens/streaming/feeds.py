@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hirelens.session import output_root
 from hirelens.sources.tables import table_path
-from hirelens.sources.versioned import exists
+from hirelens.sources.versioned import exists, qualified
 
 
 def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """Folder holding a streaming job's checkpoint and result tables for one source."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, source_dir).encode()).hexdigest()[:12]
     return f"{output_root(spark)}/streams/{job}/{tag}"
 
 
