@@ -22,6 +22,8 @@ from hirelens.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Lines with fewer shingles are also compared by their words.
+FEW_SHINGLES = 10
 #: Shingles are counted in so many buckets, which bounds the table that orders them.
 RARITY_BUCKETS = 1 << 14
 #: Most line ids that are sent to every task (8 bytes each); more are joined by a shuffle.
@@ -46,19 +48,24 @@ def _shingles(words: Column) -> Column:
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different line that is not blank: id, first place (``at``), shingles.
+    """Each different line that is not blank: id, first place (``at``), shingles, word_set.
 
     The id is a hash of the words in lower case.  Lines of fewer than five words
-    have no shingles: they repeat only lines with the same words.
+    have no shingles: they repeat only lines with the same words.  ``word_set``
+    tells short lines with the same hashed shingles but other words apart; it is
+    zero for lines with so many shingles that a chance match of one decides nothing.
 
     Places are ordered by doc_id, then a hash of the text for repeated doc_ids,
     then line number.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("h"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    return (lines.filter(_trimmed(F.col("line")) != "")
-            .select(F.struct("doc_id", "h", "n").alias("at"), F.split(F.lower(_trimmed(F.col("line"))), r"\s+").alias("words"))
-            .select(F.xxhash64("words").alias("id"), "at", _shingles(F.col("words")).alias("shingles"))
-            .groupBy("id").agg(F.min("at").alias("at"), F.first("shingles").alias("shingles")))
+    distinct = (lines.filter(_trimmed(F.col("line")) != "")
+                .select(F.struct("doc_id", "h", "n").alias("at"), F.regexp_replace(F.lower(_trimmed(F.col("line"))), r"\s+", " ").alias("line"))
+                .groupBy(F.xxhash64("line").alias("id")).agg(F.min("at").alias("at"), F.first("line").alias("line"))
+                .select("id", "at", F.split("line", " ").alias("words")))
+    few = F.size("words") < SHINGLE_WORDS + FEW_SHINGLES
+    return distinct.select("id", "at", _shingles(F.col("words")).alias("shingles"),
+                           F.when(few, F.xxhash64(F.array_sort(F.array_distinct("words")))).otherwise(F.lit(0)).alias("word_set"))
 
 
 def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
@@ -99,9 +106,11 @@ def _like_an_earlier(lines: DataFrame, earlier: DataFrame, later: DataFrame, sim
                    .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "line-pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line-ids")
     met = lines.join(_few(ids), "id", "left_semi")
-    own = lambda side: met.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_shingles"))
+    own = lambda side: met.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_shingles"), F.col("word_set").alias(f"{side}_words"))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    similar = pairs.join(own("a"), "a").join(own("b"), "b").filter(enough(common, F.size("a_shingles") + F.size("b_shingles")))
+    all_common = (common == F.size("a_shingles")) & (common == F.size("b_shingles"))
+    similar = pairs.join(own("a"), "a").join(own("b"), "b").filter(
+        enough(common, F.size("a_shingles") + F.size("b_shingles")) & (~all_common | (F.col("a_words") == F.col("b_words"))))
     return stored(similar.select(F.col("b").alias("id")).distinct(), "similar-lines")
 
 
