@@ -38,12 +38,20 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("double").alias("size"))).cast(f"array<{PART_TYPE}>")
 
 
-def _visited(part: Column) -> Column:
-    """What one part adds to the text.  A part of an unknown or null type adds its text, if it has one."""
-    shown = escaped(F.coalesce(part["text"], F.lit("")))
-    for kind in TOKENS_PER_UNIT:
-        shown = F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(shown)
-    return shown
+def _shown(parts: Column) -> Column:
+    """The parts as one text.  A part of an unknown or null type adds its text, if it has one.
+
+    Adjacent texts are joined before they are escaped, since together they may
+    form a control string.
+    """
+    def step(shown: Column, part: Column) -> Column:
+        closed = F.concat(shown["closed"], escaped(shown["open"]), F.lit("<|"), part["type"], F.lit("|>"))
+        more = F.concat(shown["open"], F.coalesce(part["text"], F.lit("")))
+        media = F.coalesce(part["type"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        return F.struct(F.when(media, closed).otherwise(shown["closed"]).alias("closed"), F.when(media, F.lit("")).otherwise(more).alias("open"))
+
+    start = F.struct(F.lit("").alias("closed"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, step, lambda shown: F.concat(shown["closed"], escaped(shown["open"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -69,7 +77,7 @@ def formatted(messages: DataFrame) -> DataFrame:
     media = F.filter(parts, lambda p: p["type"].isin(*TOKENS_PER_UNIT))
     turns = messages.select(
         "conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
-                            F.array_join(F.transform(parts, _visited), "").alias("text"),
+                            _shown(parts).alias("text"),
                             F.transform(media, _attachment).alias("attachments")).alias("message"))
     rows = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("message")).alias("messages"))
     head = lambda m: F.concat(F.lit(TURN), escaped(m["role"]), F.lit(TEXT))
