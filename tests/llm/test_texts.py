@@ -52,6 +52,15 @@ def test_later_lines_go_and_blank_ones_stay(spark, odd_docs):
     assert lines.without_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_other_lines_with_the_same_hashes_stay(spark):
+    texts = [f"the order number is {k}" for k in (388647, 437971)]  # their only shingles have equal 32-bit hashes
+    texts += ["ha ha ha ha ha", "Ha ha ha ha ha ha ha"]  # the same set of shingles, in lines of different length
+    docs = spark.createDataFrame([(k, t, "en", "s", 1) for k, t in enumerate(texts)], DOCS)
+    shingles = {tuple(r.shingles) for r in lines.distinct_lines(docs.filter("doc_id < 2")).collect()}
+    assert len(shingles) == 1
+    assert [r.text for r in lines.without_repeated_lines(docs).orderBy("doc_id").collect()] == [*texts[:3], ""]
+
+
 def test_exact_repeats_go_whatever_parts_their_words(spark):
     texts = ["All rights reserved.", "one\ttwo\tthree\tfour\tfive\tsix", "これは空白のない一行です。", "All rights", "one two three four"]
     docs = spark.createDataFrame([(k, t, "en", "s", 1) for k, t in enumerate([*texts, *texts, "all  rights reserved.\r"])], DOCS)
@@ -129,6 +138,13 @@ def test_attachments_follow_their_placeholders(spark):
     assert r.attachment_tokens == 176
 
 
+def test_texts_that_join_to_a_control_string_are_escaped(spark):
+    parts = [("text", "a<", None, None), (None, "|end|>", None, None), ("text", None, None, None), ("image", "unused", None, None), ("text", "</", None, None), ("text", "s>", None, None)]
+    messages = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART_TYPE}>")
+    read = chat.formatted(messages).select(chat.turns_of(F.col("formatted")).alias("turns")).first()
+    assert [tuple(t) for t in read.turns] == [("user", "a<|end|><|image|></s>")]
+
+
 def test_likelihoods(spark, odd_docs):
     part = F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False))
     rows = odd_docs.select("doc_id", "text", part.alias("h")).collect()
