@@ -16,8 +16,8 @@ other of its bands: the least, which others are compared with too.  Classes that
 are still apart in a band try again with others, and what remains meets all
 texts that it shares a band with.  These may be many, like a large group of
 copies that were all changed a little too much.  Two texts have at most those
-shingles in common that are not theirs alone, so many of these pairs are ruled
-out before any text is read.
+shingles in common that are not theirs alone, and longer signatures tell them
+apart better, so most of these pairs are ruled out before any text is read.
 """
 
 from __future__ import annotations
@@ -46,8 +46,12 @@ STAR_ROUNDS = 2
 #: Texts that are compared with the same one in one task.
 TOGETHER = 50
 
-_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+#: Further hash functions for the texts that are left in the end.
+MORE_HASHES = 1024
+
+_FACTORS = mix(np.arange(1, HASHES + MORE_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = [f"s{k}" for k in range(HASHES * BITS // 64)]
+_LONG_SIGNATURE = [f"l{k}" for k in range(MORE_HASHES * BITS // 64)]
 #: The lowest bit of each minimum in a signature.
 _LOWEST_BITS = sum(1 << k for k in range(0, 64, BITS))
 
@@ -74,9 +78,16 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return h[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def minima(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def minima(hashes: np.ndarray, starts: np.ndarray, factors: np.ndarray = _FACTORS[:HASHES]) -> np.ndarray:
     """(set, hash function) least values; no set may be empty."""
-    return np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in _FACTORS], 1)
+    return np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors], 1)
+
+
+def packed(low: np.ndarray) -> list[pa.Array]:
+    """The lowest ``BITS`` bits of each set's minima, as columns of 64 bits."""
+    bits = np.unpackbits((low & np.uint64((1 << BITS) - 1)).astype(np.uint8)[:, :, None], axis=2)[:, :, -BITS:]
+    longs = np.packbits(bits.reshape(len(low), -1), axis=1).view(np.int64).reshape(len(low), low.shape[1] * BITS // 64)
+    return [pa.array(column) for column in np.ascontiguousarray(longs.T)]
 
 
 def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -101,10 +112,8 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
                         keys = mix(keys + bands[:, :, k])
                 else:
                     low, node, keys = np.zeros((0, HASHES), np.uint64), np.zeros(0, np.uint64), np.zeros((0, HASHES // BAND_ROWS), np.uint64)
-                kept = np.packbits(np.unpackbits((low & np.uint64((1 << BITS) - 1)).astype(np.uint8)[:, :, None], axis=2)[:, :, -BITS:].reshape(len(low), -1), axis=1)
-                packed = kept.view(np.int64).reshape(len(low), len(_SIGNATURE))
                 of_sets = [pa.array(node.view(np.int64)), pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], keys.ravel().view(np.int64)),
-                           *(pa.array(packed[:, k].copy()) for k in range(len(_SIGNATURE)))]
+                           *packed(low)]
                 yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("text_hash"), pa.array(size), *(x.take(place) for x in of_sets)],
                                                  ["doc_id", "text_hash", "n_shingles", "node", "bands", *_SIGNATURE])
 
@@ -113,14 +122,14 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
     return rows.mapInArrow(run, f"doc_id {kind}, text_hash long, n_shingles long, node long, bands array<long>, {', '.join(f'{s} long' for s in _SIGNATURE)}")
 
 
-def least_equal(percent: int) -> int:
+def least_equal(percent: int, hashes: int) -> int:
     """How many of the kept minima two texts of this similarity have in common, less four standard deviations."""
     chance = 2.0**-BITS
     equal = chance + (1 - chance) * percent / 100
-    return int(HASHES * equal - 4 * (HASHES * equal * (1 - equal)) ** 0.5)
+    return int(hashes * equal - 4 * (hashes * equal * (1 - equal)) ** 0.5)
 
 
-def _unequal(a: str, b: str) -> Column:
+def _unequal(a: str, b: str, signature: list[str] = _SIGNATURE) -> Column:
     """How many of the kept minima differ."""
     def count(s: str) -> Column:
         differs = F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))
@@ -128,7 +137,19 @@ def _unequal(a: str, b: str) -> Column:
             differs = differs.bitwiseOR(F.shiftrightunsigned(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}")), k))
         return F.bit_count(differs.bitwiseAND(F.lit(_LOWEST_BITS)))
 
-    return sum((count(s) for s in _SIGNATURE[1:]), count(_SIGNATURE[0]))
+    return sum((count(s) for s in signature[1:]), count(signature[0]))
+
+
+def long_signatures(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(node, l0, l1, ...): a longer signature of each of the ``texts``, none of which is empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in passes(batch):
+                hashes, first = shingle_sets(b.column("text"), shingle_words)
+                yield pa.RecordBatch.from_arrays([b.column("node"), *packed(minima(hashes, first[:-1], _FACTORS[HASHES:]))], ["node", *_LONG_SIGNATURE])
+
+    return texts.mapInArrow(run, ", ".join(f"{c} long" for c in ["node", *_LONG_SIGNATURE])).dropDuplicates(["node"])
 
 
 def own_shingles(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -194,7 +215,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, shingle_word
     texts = stored(rows.join(met.withColumnRenamed("doc_id", "of"), (F.col("of").eqNullSafe(rows["doc_id"])) & (met["text_hash"] == rows["text_hash"]))
                    .select("node", "text"), "texts-in-shared-bands")
 
-    most = HASHES - least_equal(percent)
+    most = HASHES - least_equal(percent, HASHES)
     members, links = members.withColumn("component", F.col("node")), None
     for k in range(STAR_ROUNDS + 1):
         if k < STAR_ROUNDS:
@@ -207,9 +228,11 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, shingle_word
             own = own_shingles(texts.join(members.select("node").distinct(), "node"), shingle_words)
             left = stored(members.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
                           .filter(100 * F.col("shared") >= percent * F.col("n_shingles")), "comparable-members")
+            left = stored(left.join(long_signatures(texts.join(left.select("node").distinct(), "node"), shingle_words), "node"), "members-with-long-signatures")
+            far = _unequal("a", "b", _LONG_SIGNATURE) > MORE_HASHES - least_equal(percent, MORE_HASHES)
             common = F.least("a.shared", "b.shared")
             may_reach = 100 * common >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - common)
-            pairs = (left.alias("a").join(left.alias("b"), "band").filter((F.col("a.component") < F.col("b.component")) & may_reach & (_unequal("a", "b") <= most))
+            pairs = (left.alias("a").join(left.alias("b"), "band").filter((F.col("a.component") < F.col("b.component")) & may_reach & ~far)
                      .select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).distinct())
         new = stored(confirmed(stored(pairs, "similar-signatures"), texts, percent, shingle_words).distinct(), "near-duplicate-links")
         links = new if links is None else links.unionByName(new)
