@@ -150,8 +150,20 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         tables.append(frequent)
 
 
-def described(docs: DataFrame, phrases: DataFrame, longest: int = LONGEST, bits: int = PROPOSAL_BITS) -> DataFrame:
-    """(phrase, lang, text, parts) of ``phrases``; ``parts`` holds, cut by cut, the phrase before it and the one behind."""
+def described(docs: DataFrame, phrases: DataFrame, longest: int = LONGEST, sampled: int = SAMPLED) -> DataFrame:
+    """(phrase, lang, text, parts) of ``phrases``; ``parts`` holds, cut by cut, the phrase before it and the one behind.
+
+    Each task sends every phrase that it sees.  The most frequent ones, which all
+    tasks would send, are read from a sample first, and all documents are asked
+    for the others only.
+    """
+    common = stored(_seen_in(docs.sample(1 / sampled, 1), phrases, longest), "common-phrases")
+    others = phrases.join(common, "phrase", "left_anti").select("phrase")
+    return common.unionByName(_seen_in(docs, others, longest).join(others, "phrase", "left_semi"))
+
+
+def _seen_in(docs: DataFrame, phrases: DataFrame, longest: int, bits: int = PROPOSAL_BITS) -> DataFrame:
+    """The descriptions of the ``phrases`` that occur in ``docs``, with those of a few others that share their bits."""
     sent = docs.sparkSession.sparkContext.broadcast(bit_table(phrases, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +218,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, mo
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).withColumn("lang_key", F.xxhash64("lang"))
     found = frequent_phrases(docs, longest, least, sampled)
     phrases = found.filter("size > 1").select("phrase", "size", F.col("n").alias("a"))
-    known = stored(phrases.join(described(docs, phrases, longest), "phrase"), "phrases")
+    known = stored(phrases.join(described(docs, phrases, longest, sampled), "phrase"), "phrases")
 
     count = lambda column, n: found.select(F.col("phrase").alias(column), F.col("n").alias(n))
     cut = known.select("phrase", "a", "parts", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
