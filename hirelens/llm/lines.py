@@ -59,13 +59,12 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     then line number.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("h"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
-    distinct = (lines.filter(_trimmed(F.col("line")) != "")
-                .select(F.struct("doc_id", "h", "n").alias("at"), F.regexp_replace(F.lower(_trimmed(F.col("line"))), r"\s+", " ").alias("line"))
-                .groupBy(F.xxhash64("line").alias("id")).agg(F.min("at").alias("at"), F.first("line").alias("line"))
-                .select("id", "at", F.split("line", " ").alias("words")))
     few = F.size("words") < SHINGLE_WORDS + FEW_SHINGLES
-    return distinct.select("id", "at", _shingles(F.col("words")).alias("shingles"),
-                           F.when(few, F.xxhash64(F.array_sort(F.array_distinct("words")))).otherwise(F.lit(0)).alias("word_set"))
+    return (lines.filter(_trimmed(F.col("line")) != "")
+            .select(F.struct("doc_id", "h", "n").alias("at"), F.split(F.lower(_trimmed(F.col("line"))), r"\s+").alias("words"))
+            .select(F.xxhash64("words").alias("id"), "at", _shingles(F.col("words")).alias("shingles"),
+                    F.when(few, F.xxhash64(F.array_sort(F.array_distinct("words")))).otherwise(F.lit(0)).alias("word_set"))
+            .groupBy("id").agg(F.min("at").alias("at"), F.first("shingles").alias("shingles"), F.first("word_set").alias("word_set")))
 
 
 def _prefixes(lines: DataFrame, similarity: float) -> DataFrame:
