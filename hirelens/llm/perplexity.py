@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from hirelens.llm.storage import stored
 from hirelens.llm.text import NOT_SPACE, bytes_of, passes, shingles, words
-from hirelens.llm.word_pairs import log_perplexities, text_key
+from hirelens.llm.word_pairs import discounts, log_perplexities, text_key
 
 ORDER = 4
 SYMBOL_BITS = 6
@@ -40,9 +40,9 @@ LEAST_WIDTH = 0.12
 #: A text of n symbols may lie this much over the root of n further out.
 SHORT_TEXT_WIDTH = 4.0
 #: The same for words, where the deviation is that of the upper half: repeated texts widen the lower one.
-WORD_DEVIATIONS = 2.0
+WORD_DEVIATIONS = 2.5
 #: Symbols of text for each bucket of word pairs.
-BUCKET_SYMBOLS = 1 << 23
+BUCKET_SYMBOLS = 1 << 24
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -109,9 +109,7 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray,
         counts = counts.astype(float)
     model, below = [], np.zeros(1)
     for k, (codes, counts) in enumerate(reversed(levels)):
-        n = [max(1, np.count_nonzero(counts == c)) for c in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1])
-        cut = np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [0.9, 1.8, 2.7])
+        cut = discounts([np.count_nonzero(counts == c) for c in (1, 2, 3, 4)])
         context, at = np.unique(codes >> SYMBOL_BITS, return_inverse=True)
         off = cut[np.clip(counts, 1, 3).astype(int) - 1]
         total = np.bincount(at, counts)

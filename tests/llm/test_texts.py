@@ -188,12 +188,34 @@ def test_quality_rules_and_band(spark, odd_docs):
     assert len(odd) == odd_docs.count() and all(r.base_failed and not r.kept for r in odd if not (r.n_words or 0))
 
 
-def test_word_pairs_are_counted_over_all_texts(spark, odd_docs):
-    rows = [(r.doc_id, (r.text or "").encode().lower().split()) for r in odd_docs.collect()]
-    pairs, first = Counter(p for _, t in rows for p in zip(t, t[1:])), Counter(a for _, t in rows for a in t[:-1])
-    expected = {round(-sum(math.log((pairs[p] - 0.5) / first[p[0]]) for p in zip(t, t[1:])) / (len(t) - 1), 9) for _, t in rows if len(t) > 1}
-    found = {round(r.log_word_perplexity, 9) for r in word_pairs.log_perplexities(odd_docs, 3).collect()}
-    assert found == expected
+def test_word_pairs_are_scored_by_the_counts_of_other_texts(spark, odd_docs, monkeypatch):
+    more = [(60 + k, f"{invented(20 + k, 40)} {invented(19, 30)}", "en", "s", 1) for k in range(6)]
+    docs = odd_docs.unionByName(spark.createDataFrame(more, DOCS))
+    texts = [(r.text or "").encode().lower().split() for r in docs.collect()]
+    of_text = [Counter(zip(t, t[1:])) for t in texts]
+    total = sum(of_text, Counter())
+    cut = [0, *word_pairs.discounts([sum(n == k for n in total.values()) for k in (1, 2, 3, 4)])]
+    expected = set()
+    for own in of_text:
+        others = total - own
+        begun, left, ended = Counter(), Counter(), Counter(z for _, z in others)
+        for (a, _), n in others.items():
+            begun[a] += n
+            left[a] += cut[min(n, 3)]
+        log = 0.0
+        for (a, z), times in own.items():
+            p = (ended[z] or cut[1]) / (len(others) + cut[1])
+            if begun[a]:
+                n = others[a, z]
+                p = (n - cut[min(n, 3)] + left[a] * p) / begun[a]
+            log += times * math.log(p)
+        if own:
+            expected.add((own.total(), round(-log / own.total(), 9)))
+    for buckets, size in ((1, word_pairs.BLOCK_BYTES), (5, 1)):
+        monkeypatch.setattr(word_pairs, "BLOCK_BYTES", size)
+        found = word_pairs.log_perplexities(docs, buckets).collect()
+        assert {(r.n_pairs, round(r.log_word_perplexity, 9)) for r in found} == expected
+        assert len({r.key for r in found}) == len(found)
 
 
 def test_real_words_in_no_order_are_rejected(spark):
