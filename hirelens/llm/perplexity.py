@@ -67,10 +67,12 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = bytes_of(texts)
     symbols = _FOLD[data]
     before = np.r_[0, symbols[:-1]]
+    before[bounds[:-1][bounds[:-1] < len(data)]] = 0
     keep = (symbols != before) | _RUNS[symbols]  # a run of spaces, digits or one mark counts once
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[keep]
     symbols = symbols[keep]
-    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    first = np.cumsum(np.bincount(owner, minlength=len(bounds) - 1)) - np.bincount(owner, minlength=len(bounds) - 1)
+    place = np.arange(len(owner)) - first[owner]
     code = symbols.copy()
     for back in range(1, ORDER):
         code[back:] |= np.where(place[back:] >= back, symbols[:-back], 0) << (SYMBOL_BITS * back)
@@ -123,10 +125,19 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray,
     return model
 
 
-def _log_probability(model: list, codes: np.ndarray) -> np.ndarray:
+def _direct(model: list) -> np.ndarray:
+    """Log probabilities of the longest n-grams by code, for quick access; NaN for those that the model lacks."""
+    table = np.full(1 << SYMBOL_BITS * ORDER, np.nan, np.float32)
+    if model:
+        table[model[-1][0]] = model[-1][1]
+    return table
+
+
+def _log_probability(model: list, direct: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Natural log probability of the last symbol of each n-gram."""
-    result = np.zeros(len(codes))
-    rest = np.arange(len(codes))
+    result = direct[codes].astype(float)
+    rest = np.flatnonzero(np.isnan(result))
+    result[rest] = 0
     for k in range(len(model) - 1, -1, -1):
         keys, logs, (contexts, left) = model[k]
         own = codes[rest] & ((1 << SYMBOL_BITS * (k + 1)) - 1)
@@ -182,12 +193,13 @@ def measured(docs: DataFrame) -> DataFrame:
     schema = schema.add("log_perplexity", DoubleType()).add("key", LongType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        direct = _direct(known.value)
         for batch in batches:
             for b in passes(batch):
                 texts = b.column("text")
                 owner, codes = _codes(texts)
                 length = np.bincount(owner, minlength=b.num_rows)
-                total = np.bincount(owner, _log_probability(known.value, codes), b.num_rows)
+                total = np.bincount(owner, _log_probability(known.value, direct, codes), b.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("doc_id"), b.column("lang"), *map(pa.array, _statistics(texts)), pa.array(length),
                      pa.array(-total / np.maximum(length, 1)), b.column("key")], names=schema.names)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hirelens.llm.text import mix, passes, words
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
 
 #: A question or an answer: keys of one bucket that one block has, and a row of values for each count.
 MESSAGE = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())])

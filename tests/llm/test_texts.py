@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +190,28 @@ def test_quality_rules_and_band(spark, odd_docs):
     assert len(odd) == odd_docs.count() and all(r.base_failed and not r.kept for r in odd if not (r.n_words or 0))
 
 
+def test_base_counts_are_those_of_plain_python(spark, odd_docs):
+    line = invented(40, 12)
+    more = [(70, f"{line}\n{invented(41, 30)} #5 & <b>\n{line}\n \n{line}", "en", "s", 1), (71, "\u00a0 a\u2003b\x0bc\x1cd\r\n" * 9, "en", "s", 1)]
+    docs = odd_docs.unionByName(spark.createDataFrame(more, DOCS))
+    expected = Counter()
+    for r in docs.collect():
+        text = r.text or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = Counter(tuple(found[k: k + 8]) for k in range(len(found) - 7))
+        again = {k + i for k in range(len(found) - 7) if windows[tuple(found[k: k + 8])] > 1 for i in range(8)}
+        full = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        expected[r.doc_id, len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), len(full) - len(set(full)), len(again)] += 1
+    assert Counter(tuple(r) for r in perplexity.judged(docs).select("doc_id", *perplexity.STATISTICS).collect()) == expected
+
+
+def test_character_scores_do_not_depend_on_other_texts():
+    texts = ["12 ab", "3 4 5", "", " x", "x", "xx"]
+    owner, codes = perplexity._codes(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert codes[owner == k].tolist() == perplexity._codes(pa.array([text]))[1].tolist()
+
+
 def test_word_pairs_are_scored_by_the_counts_of_other_texts(spark, odd_docs, monkeypatch):
     more = [(60 + k, f"{invented(20 + k, 40)} {invented(19, 30)}", "en", "s", 1) for k in range(6)]
     docs = odd_docs.unionByName(spark.createDataFrame(more, DOCS))
