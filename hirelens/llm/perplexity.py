@@ -61,6 +61,8 @@ _FOLD = _fold()
 #: Symbols that count each time: letters and the bytes of other characters.
 _RUNS = np.r_[np.zeros(2, bool), np.ones(26, bool), np.zeros(12, bool), np.ones(24, bool)]
 
+_COUNTED = np.isin(np.arange(256), list(SYMBOLS_COUNTED.encode()))
+
 
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(text number, code) of the n-gram that ends at each symbol; texts begin after ORDER - 1 spaces."""
@@ -162,7 +164,7 @@ def _statistics(texts: pa.Array) -> list[np.ndarray]:
     data, bounds = bytes_of(texts)
     w = words(texts)
     chars = _sums(NOT_SPACE[data] & ((data & 0xC0) != 0x80), bounds)
-    symbols = _sums(np.isin(data, np.frombuffer(SYMBOLS_COUNTED.encode(), np.uint8)), bounds)
+    symbols = _sums(_COUNTED[data], bounds)
     lines = []
     for text in pc.fill_null(texts, "").to_pylist():
         full = [x for x in text.encode().split(b"\n") if x.strip()]  # strip() without arguments: the same white space

@@ -126,12 +126,11 @@ class _Block:
         owner = w.owner()
         at = np.flatnonzero(owner[1:] == owner[:-1])
         self.text, self._first, self._second, self._buckets = owner[at], w.hashes[at], w.hashes[at + 1], buckets
-        self.pairs, self._seen, self.pair, self.times = np.unique(
-            _codes(self._first * np.uint64(3) + self._second, buckets), return_index=True, return_inverse=True, return_counts=True)
+        self.codes = _codes(self._first * np.uint64(3) + self._second, buckets)
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Codes of the words, and the places there of each pair's first and second word."""
-        both = _codes(np.r_[self._first[self._seen], self._second[self._seen]], self._buckets)
+    def words(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Codes of the words, and the places there of the first and second word of the pairs at ``seen``."""
+        both = _codes(np.r_[self._first[seen], self._second[seen]], self._buckets)
         codes, at = np.unique(np.r_[np.uint64(0), both], return_inverse=True)
         return codes, *np.split(at[1:], 2)
 
@@ -147,11 +146,14 @@ def _word_counts(first: np.ndarray, second: np.ndarray, counts: np.ndarray, size
     return result
 
 
-def _log_probabilities(b: _Block, counts: np.ndarray, of_word: np.ndarray, first: np.ndarray, second: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability and number of pairs of each text, by the counts of all others."""
+def _log_probabilities(b: _Block, pair: np.ndarray, counts: np.ndarray, of_word: np.ndarray, first: np.ndarray, second: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability and number of pairs of each text, by the counts of all others.
+
+    ``pair`` numbers the different pairs of the block, which ``counts``, ``first`` and ``second`` describe.
+    """
     cut = np.r_[0, discounts(of_word[:4, 0])]
-    different, own = np.unique(b.text * len(b.pairs) + b.pair, return_counts=True)
-    text, pair = np.divmod(different, len(b.pairs))
+    different, own = np.unique(b.text * len(counts) + pair, return_counts=True)
+    text, pair = np.divmod(different, len(counts))
     before, rest = counts[pair], counts[pair] - own
     a, z, size = first[pair], second[pair], of_word.shape[1]
 
@@ -183,7 +185,8 @@ def log_perplexities(docs: DataFrame, buckets: int) -> DataFrame:
 
     def ask_pairs(key: tuple, table: pa.Table) -> pa.Table:
         b = _Block(_opened(table).column("text"), buckets)
-        return _questions(key[0].as_py(), b.pairs, b.times[None])
+        pairs, times = np.unique(b.codes, return_counts=True)
+        return _questions(key[0].as_py(), pairs, times[None])
 
     def count_pairs(table: pa.Table) -> pa.Table:
         return _answers(table, mark_first=True)
@@ -193,10 +196,10 @@ def log_perplexities(docs: DataFrame, buckets: int) -> DataFrame:
 
     def ask_words(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         b = _Block(_opened(table).column("text"), buckets)
-        if not len(b.pairs):
+        if not len(b.codes):
             return MESSAGE.empty_table()
         counts, new = _read(answers, 2)
-        codes, first, second = b.words()
+        codes, first, second = b.words(np.unique(b.codes, return_index=True)[1])
         new = new > 0  # each pair is counted by one block
         return _questions(key[0].as_py(), codes, _word_counts(first[new], second[new], counts[new], len(codes)))
 
@@ -204,11 +207,12 @@ def log_perplexities(docs: DataFrame, buckets: int) -> DataFrame:
         table = _opened(table)
         b = _Block(table.column("text"), buckets)
         logs, n = np.zeros(table.num_rows), np.zeros(table.num_rows, np.int64)
-        if len(b.pairs):
+        if len(b.codes):
             about_words = answers.column("about_words")
             counts = _read(answers.filter(pc.invert(about_words)), 2)[0]
-            _, first, second = b.words()
-            logs, n = _log_probabilities(b, counts, _read(answers.filter(about_words), 5), first, second, table.num_rows)
+            _, seen, pair = np.unique(b.codes, return_index=True, return_inverse=True)
+            _, first, second = b.words(seen)
+            logs, n = _log_probabilities(b, pair, counts, _read(answers.filter(about_words), 5), first, second, table.num_rows)
         some = n > 0
         return pa.table({"key": table.column("key").filter(pa.array(some)), "n_pairs": n[some], "log_word_perplexity": -logs[some] / n[some]})
 
