@@ -1,10 +1,10 @@
 """Predicting salary bands for postings that state no valid salary.
 
 A multinomial logistic regression (Spark MLlib, trained with distributed
-gradient aggregation) over hashed categorical fields and the words of the
-working title.  Feature hashing needs no vocabulary pass and no driver-side
-lookup tables, so the feature step scales with the data.  Salary values are
-never inputs.
+gradient aggregation) over categorical fields and the words of the working
+title.  The model has one coefficient for each value and word that occurs in
+the training rows, so its size follows the number of different values, not of
+postings.  Salary values are never inputs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import json
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,24 +25,29 @@ CATEGORICAL_INPUTS = ["civil_service_title", "title_classification", "level", "j
                       "agency_clean", "experience_level", "full_time_part_time_indicator",
                       "salary_frequency"]
 HOLDOUT_SHARE = 0.2
+#: Beyond this many different title words the rarest are left out, so that the model fits the driver.
+MAX_TITLE_WORDS = 1 << 18
 
 
 def _features(df: DataFrame) -> DataFrame:
     filled = df.select(
         "posting_key", "salary_band",
         *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in CATEGORICAL_INPUTS],
-        F.coalesce(F.lower("business_title"), F.lit("")).alias("title"))
+        F.coalesce(F.lower("business_title"), F.lit("<null>")).alias("title"))
     return filled
 
 
 def band_pipeline() -> Pipeline:
-    hasher = FeatureHasher(inputCols=CATEGORICAL_INPUTS, outputCol="cat_features", numFeatures=1 << 16)
+    indexed = [f"{c}_index" for c in CATEGORICAL_INPUTS]
+    encoded = [f"{c}_values" for c in CATEGORICAL_INPUTS]
+    index = StringIndexer(inputCols=CATEGORICAL_INPUTS, outputCols=indexed, handleInvalid="keep")
+    encode = OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=False)
     tokens = RegexTokenizer(inputCol="title", outputCol="title_words", pattern=r"[^\p{L}\p{N}]+")
-    words = HashingTF(inputCol="title_words", outputCol="word_features", numFeatures=1 << 14)
-    assemble = VectorAssembler(inputCols=["cat_features", "word_features"], outputCol="features")
+    words = CountVectorizer(inputCol="title_words", outputCol="word_features", vocabSize=MAX_TITLE_WORDS)
+    assemble = VectorAssembler(inputCols=[*encoded, "word_features"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                                maxIter=100, regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=[hasher, tokens, words, assemble, model])
+    return Pipeline(stages=[index, encode, tokens, words, assemble, model])
 
 
 def train_and_predict(clean: DataFrame, seed: int = 7) -> tuple[DataFrame, dict]:
