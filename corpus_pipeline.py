@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 
 from hirelens.llm import decontamination, lines, packing, simhash, toxicity
 from hirelens.llm.queries import table, word_tokenizer
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import stored, unused
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the model trained on the labelled ones does not find toxic."""
     model = toxicity.train(docs, table(spark, source_dir, "labels"))
-    return toxicity.scored(docs, model).filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    score = unused(docs, "toxicity")
+    return toxicity.scored(docs, model, score).filter(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, without the lines that repeat an earlier one."""
-    return lines.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    count = unused(docs, "removed_lines")
+    return lines.without_repeated_lines(docs, count_column=count).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop(count)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import stored, unused
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -127,25 +127,25 @@ def repeated_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFram
     return found.unionByName(_like_an_earlier(lines, keys, rest, similarity))
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with the texts' repeated lines taken out, and ``removed_lines``, how many.
+def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, count_column: str = "removed_lines") -> DataFrame:
+    """``docs`` with the texts' repeated lines taken out, and ``count_column``, how many; a column of that name is replaced.
 
     Blank lines stay, and so do null and empty texts.  Rows
     that agree in both doc_id and text count as one document and stay alike.
     """
     lines = stored(distinct_lines(docs), "lines")
+    text, new, left = unused(docs, "_text"), unused(docs, "_new"), unused(docs, "_kept")
     kept = (lines.select("id", "at").join(repeated_lines(lines, similarity), "id", "left_anti")
-            .groupBy(F.col("at.doc_id").alias("_doc"), F.col("at.h").alias("_h")).agg(F.collect_list("at.n").alias("_kept")))
-    rows = docs.drop("removed_lines").withColumn("_text", F.xxhash64("text"))
-    joined = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_doc"]) & (rows["_text"] == kept["_h"]), "left")
+            .groupBy(F.col("at.doc_id").alias("_doc"), F.col("at.h").alias("_h")).agg(F.collect_list("at.n").alias(left)))
+    rows = docs.drop(count_column).withColumn(text, F.xxhash64("text"))
+    joined = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_doc"]) & (rows[text] == kept["_h"]), "left")
 
     def rebuilt(parts: Column) -> Column:
         blank = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: _trimmed(F.get(parts, i)) == "")
-        stay = F.array_sort(F.array_union(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
+        stay = F.array_sort(F.array_union(blank, F.coalesce(left, F.array().cast("array<int>"))))
         return F.struct(F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n").alias("text"),
                         (F.size(parts) - F.size(stay)).alias("removed"))
 
-    new = _with(F.split("text", "\n"), rebuilt)
-    result = joined.withColumn("_new", F.when(F.col("text").isNotNull(), new))
-    return result.select(*(F.col("_new.text").alias("text") if c == "text" else rows[c] for c in docs.columns if c != "removed_lines"),
-                         F.coalesce("_new.removed", F.lit(0)).alias("removed_lines"))
+    result = joined.withColumn(new, F.when(F.col("text").isNotNull(), _with(F.split("text", "\n"), rebuilt)))
+    return result.select(*(F.col(f"{new}.text").alias("text") if c == "text" else rows[c] for c in docs.columns if c != count_column),
+                         F.coalesce(f"{new}.removed", F.lit(0)).alias(count_column))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import stored, unused
 from hirelens.operators.components import connected_components
 from hirelens.session import checkpoint_root
 
@@ -179,6 +179,7 @@ def one_of_each_class(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_d
     key = F.struct("doc_id", F.xxhash64("text").alias("_text"))
     classes = near_duplicate_classes(docs.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
     first = classes.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id.doc_id").alias("_doc"), F.col("doc_id._text").alias("_of"))
-    rows = docs.withColumn("_text", F.xxhash64("text"))
-    return (rows.join(first, rows["doc_id"].eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_of")), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    text = unused(docs, "_text")
+    rows = docs.withColumn(text, F.xxhash64("text"))
+    return (rows.join(first, rows["doc_id"].eqNullSafe(first["_doc"]) & (rows[text] == first["_of"]), "left_semi")
+            .dropDuplicates(["doc_id", text]).drop(text))

@@ -14,6 +14,14 @@ def new_folder(spark, name: str) -> str:
     return f"{checkpoint_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read back: computed once, and safe from lost executors."""
     path = new_folder(df.sparkSession, name)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.storage import stored
+from hirelens.llm.storage import stored, unused
 from hirelens.llm.text import bytes_of, mix, passes
 
 LENGTH = 400
@@ -146,9 +146,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``kept``, the UTF-8 bytes that remain of each text; null and empty texts have none.
 
+    A column of that name is replaced.
     Repeated rows are copies of each other and lose all their bytes if they have ``length``.
     """
-    changed = repeated_strings(docs, length).select(F.col("key").alias("_key"), F.col("kept").alias("_kept"))
+    key, kept = unused(docs, "_key"), unused(docs, "_kept")
+    changed = repeated_strings(docs, length).select(F.col("key").alias(key), F.col("kept").alias(kept))
     rows = docs.drop("kept")
-    return (rows.join(changed, F.xxhash64("text") == F.col("_key"), "left")
-            .withColumn("kept", F.coalesce("_kept", F.col("text").cast("binary"), F.lit(b""))).drop("_key", "_kept"))
+    return (rows.join(changed, F.xxhash64("text") == F.col(key), "left")
+            .withColumn("kept", F.coalesce(kept, F.col("text").cast("binary"), F.lit(b""))).drop(key, kept))

@@ -91,10 +91,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     return model["feature"].to_numpy(np.int32), model["weight"].to_numpy()
 
 
-def scored(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``, from 0 to 1.  Null and empty texts get the score of no feature."""
+def scored(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], name: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and the toxicity, from 0 to 1, as ``name``; a column of that name is replaced.
+
+    Null and empty texts get the score of no feature.
+    """
     known = docs.sparkSession.sparkContext.broadcast(model)
-    name = "toxicity"
     schema = docs.drop(name).withColumn(name, F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
