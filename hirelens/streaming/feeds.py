@@ -19,16 +19,18 @@ def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
     return f"{output_root(spark)}/streams/{job}/{tag}"
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The delivered table ``name`` as a stream of its parquet files.
 
-    New files dropped into the table's folder are picked up as they arrive.  A
+    New files dropped into the table's folder are picked up as they arrive, all
+    that are waiting by one trigger: each trigger rewrites most of its result
+    table, so a backlog taken file by file would cost the square of its size.  A
     table stored as one parquet file is read through its parent folder with a
     file-name filter.
     """
     path = table_path(source_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

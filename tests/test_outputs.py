@@ -9,7 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hirelens.plans.report import clean_csv_roundtrip_check, kpi_summary_text, publish_postings_table
-from hirelens.streaming.refresh import stream_daily_intake, stream_refresh_latest
+from hirelens.sources.tables import read_posting_refresh
+from hirelens.sources.versioned import versions
+from hirelens.streaming.feeds import stream_root
+from hirelens.streaming.refresh import stream_daily_intake, stream_dedupe_deliveries, stream_refresh_latest
 from tests.conftest import data_dir
 
 
@@ -57,3 +60,15 @@ def test_streams_resume_without_double_counting(spark):
     assert first < total == again
     assert first_days < days == feed.count()
     assert total <= feed.count()
+
+
+def _updates_for_five_files(spark, job, table):
+    """Updates of a stream's result table for a feed that waits in five files."""
+    folder = tempfile.mkdtemp(prefix="run-backlog-")
+    read_posting_refresh(spark, data_dir("sf0.001")).repartition(5).write.parquet(f"{folder}/posting_refresh.parquet")
+    job(spark, folder)
+    return len(versions(spark, f"{stream_root(spark, job.__name__, folder)}/{table}/manifest"))
+
+
+def test_waiting_files_of_deliveries_are_taken_in_by_one_update(spark):
+    assert _updates_for_five_files(spark, stream_dedupe_deliveries, "counts") == 1
