@@ -72,3 +72,7 @@ def _updates_for_five_files(spark, job, table):
 
 def test_waiting_files_of_deliveries_are_taken_in_by_one_update(spark):
     assert _updates_for_five_files(spark, stream_dedupe_deliveries, "counts") == 1
+
+
+def test_waiting_files_are_counted_for_the_daily_intake_by_one_update(spark):
+    assert _updates_for_five_files(spark, stream_daily_intake, "table") == 1
