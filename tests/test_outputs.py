@@ -76,3 +76,7 @@ def test_waiting_files_of_deliveries_are_taken_in_by_one_update(spark):
 
 def test_waiting_files_are_counted_for_the_daily_intake_by_one_update(spark):
     assert _updates_for_five_files(spark, stream_daily_intake, "table") == 1
+
+
+def test_waiting_files_reach_the_newest_versions_by_one_update(spark):
+    assert _updates_for_five_files(spark, stream_refresh_latest, "table") == 1
