@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from hirelens.operators.aggregates import count_distinct_with_null
-from hirelens.plans.cleaning import clean_frame, clean_with_copies, quality_report_frame
+from hirelens.plans.cleaning import clean_by_digest, clean_frame, clean_with_copies, quality_report_frame
 from hirelens.schema import CLEAN_COLUMNS, POSTING_COLUMNS, MissingColumnsError, require_columns
 
 
@@ -102,3 +104,15 @@ def test_distinct_with_null_counts_null_once(spark):
     df = spark.createDataFrame([("a",), (None,), (None,), ("b",), ("a",)], "k string")
     assert df.agg(count_distinct_with_null("k")).first()[0] == 3
     assert df.filter("k is not null").agg(count_distinct_with_null("k")).first()[0] == 2
+
+
+def test_rows_without_a_copy_are_not_shuffled_and_copies_are_counted(spark):
+    columns = ", ".join(f"{c} string" for c in POSTING_COLUMNS)
+    row = lambda job, agency, note=None: tuple({"job_id": job, "agency": agency, "job_description": note}.get(c) for c in POSTING_COLUMNS)
+    raw = spark.createDataFrame([row("1", "A"), row("1", " A "), row("1", "A", ""), row("2", None), row("2", None), row("2", None), row("3", "B")], columns)
+    folder = tempfile.mkdtemp(prefix="run-digest-")
+    found = clean_by_digest(raw, folder)
+    assert found.columns == clean_with_copies(raw).columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, clean_with_copies(raw).collect()))
+    assert sorted(r[0] for r in found.select("_copies").collect()) == sorted(r[0] for r in clean_with_copies(raw).select("_copies").collect())
+    assert spark.read.parquet(f"{folder}/repeated").count() == 2
