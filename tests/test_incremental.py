@@ -15,7 +15,7 @@ from hirelens.schema import POSTING_COLUMNS
 from hirelens.sources.keyed import KeyedTable, replaced
 from hirelens.sources.landing import landed_records, parse_drop
 from hirelens.sources.tables import read_csv_drop, read_posting_refresh
-from hirelens.sources.versioned import versions
+from hirelens.sources.versioned import children, versions
 from hirelens.streaming.refresh import dedupe_batch, deduplicated
 from tests.conftest import data_dir
 
@@ -97,6 +97,13 @@ def test_a_repeated_update_starts_from_the_rows_before_it(spark):
     assert content() == set() and table.read().columns == ["k", "n"]
 
 
+def test_each_bucket_is_written_by_a_task_of_its_own(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-keyed-"), ["k"])
+    touched = table.update(spark.range(1000).withColumnRenamed("id", "k"), replaced(["k"]), 0, 16)
+    files = [f.split("part-")[1][:5] for path in table.manifest().folders.values() for f in children(spark, path) if f.startswith("part-")]
+    assert len(touched) == len(files) == len(set(files)) == 16
+
+
 def test_a_late_version_splits_an_interval(spark):
     source, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-history-")
     feed, root = read_posting_refresh(spark, source), tempfile.mkdtemp(prefix="run-log-")
