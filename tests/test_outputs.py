@@ -9,8 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hirelens.plans.report import clean_csv_roundtrip_check, kpi_summary_text, publish_postings_table
+from hirelens.sources.sinks import read_csv, write_csv
 from hirelens.sources.tables import read_posting_refresh
-from hirelens.sources.versioned import versions
+from hirelens.sources.versioned import children, versions
 from hirelens.streaming.feeds import stream_root
 from hirelens.streaming.refresh import stream_daily_intake, stream_dedupe_deliveries, stream_refresh_latest
 from tests.conftest import data_dir
@@ -80,3 +81,10 @@ def test_waiting_files_are_counted_for_the_daily_intake_by_one_update(spark):
 
 def test_waiting_files_reach_the_newest_versions_by_one_update(spark):
     assert _updates_for_five_files(spark, stream_refresh_latest, "table") == 1
+
+
+def test_an_export_is_cut_into_parts_of_few_records(spark):
+    rows, path = spark.range(100).selectExpr("id", "concat('a\\n', id) text").coalesce(1), f"{tempfile.mkdtemp(prefix='run-export-')}/csv"
+    write_csv(rows, path, part_records=30)
+    assert len([f for f in children(spark, path) if f.startswith("part-")]) == 4
+    assert sorted(map(tuple, read_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
