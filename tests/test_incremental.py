@@ -97,6 +97,13 @@ def test_a_repeated_update_starts_from_the_rows_before_it(spark):
     assert content() == set() and table.read().columns == ["k", "n"]
 
 
+def test_changed_keys_are_not_broadcast(spark):
+    rows = spark.range(10).withColumnRenamed("id", "k")
+    merged = replaced(["k"])(rows, rows)
+    assert merged.count() == 10
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_each_bucket_is_written_by_a_task_of_its_own(spark):
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-keyed-"), ["k"])
     touched = table.update(spark.range(1000).withColumnRenamed("id", "k"), replaced(["k"]), 0, 16)
