@@ -12,12 +12,15 @@ deviations.
 
 Texts that are linked belong to one class, so a large group of near copies
 needs no link for every two of them.  At first, each text is compared with one
-other of its bands: the least, which others are compared with too.  Classes that
-are still apart in a band try again with others, and what remains meets all
-texts that it shares a band with.  These may be many, like a large group of
-copies that were all changed a little too much.  Two texts have at most those
-shingles in common that are not theirs alone, and longer signatures tell them
-apart better, so most of these pairs are ruled out before any text is read.
+other of its bands: the least, which others are compared with too.  Only classes
+that are still apart in a band go on.
+
+What remains may be a large group of copies that were all changed a little too
+much, where comparing every two would take the square of its size.  Such texts
+are described by what sets them apart from the middle of their group, the
+shingles that over half of it have.  Two similar texts differ in few shingles,
+and so do their differences from the middle: either one of the rarest few is
+common to both, or both texts are close to the middle and similar to the closest.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.llm.storage import stored
@@ -41,17 +44,13 @@ HASHES = 128
 BAND_ROWS = 5
 #: Bits kept of each minimum.
 BITS = 2
-#: Rounds in which classes try single texts before they meet all.
-STAR_ROUNDS = 2
+#: Each doubles the number of links that a text follows to its class.
+JUMPS = 3
 #: Texts that are compared with the same one in one task.
 TOGETHER = 50
 
-#: Further hash functions for the texts that are left in the end.
-MORE_HASHES = 1024
-
-_FACTORS = mix(np.arange(1, HASHES + MORE_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = [f"s{k}" for k in range(HASHES * BITS // 64)]
-_LONG_SIGNATURE = [f"l{k}" for k in range(MORE_HASHES * BITS // 64)]
 #: The lowest bit of each minimum in a signature.
 _LOWEST_BITS = sum(1 << k for k in range(0, 64, BITS))
 
@@ -78,7 +77,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return h[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def minima(hashes: np.ndarray, starts: np.ndarray, factors: np.ndarray = _FACTORS[:HASHES]) -> np.ndarray:
+def minima(hashes: np.ndarray, starts: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
     """(set, hash function) least values; no set may be empty."""
     return np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors], 1)
 
@@ -129,7 +128,7 @@ def least_equal(percent: int, hashes: int) -> int:
     return int(hashes * equal - 4 * (hashes * equal * (1 - equal)) ** 0.5)
 
 
-def _unequal(a: str, b: str, signature: list[str] = _SIGNATURE) -> Column:
+def _unequal(a: str, b: str) -> Column:
     """How many of the kept minima differ."""
     def count(s: str) -> Column:
         differs = F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))
@@ -137,33 +136,74 @@ def _unequal(a: str, b: str, signature: list[str] = _SIGNATURE) -> Column:
             differs = differs.bitwiseOR(F.shiftrightunsigned(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}")), k))
         return F.bit_count(differs.bitwiseAND(F.lit(_LOWEST_BITS)))
 
-    return sum((count(s) for s in signature[1:]), count(signature[0]))
+    return sum((count(s) for s in _SIGNATURE[1:]), count(_SIGNATURE[0]))
 
 
-def long_signatures(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(node, l0, l1, ...): a longer signature of each of the ``texts``, none of which is empty."""
+def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, shingles) of each of the ``texts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in passes(batch):
                 hashes, first = shingle_sets(b.column("text"), shingle_words)
-                yield pa.RecordBatch.from_arrays([b.column("node"), *packed(minima(hashes, first[:-1], _FACTORS[HASHES:]))], ["node", *_LONG_SIGNATURE])
-
-    return texts.mapInArrow(run, ", ".join(f"{c} long" for c in ["node", *_LONG_SIGNATURE])).dropDuplicates(["node"])
+                yield pa.RecordBatch.from_arrays([b.column("node"), pa.ListArray.from_arrays(first.astype(np.int32), hashes.view(np.int64))], ["node", "shingles"])
 
+    return texts.mapInArrow(run, "node long, shingles array<long>")
 
-def own_shingles(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(node, own): how many shingles each of the ``texts`` has that no other has; no row for none."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for b in passes(batch):
-                hashes, first = shingle_sets(b.column("text"), shingle_words)
-                yield pa.RecordBatch.from_arrays([b.column("node").take(pa.array(np.repeat(np.arange(b.num_rows), np.diff(first)))), pa.array(hashes.view(np.int64))], ["node", "shingle"])
+def _from_middle(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(group, node, component, n, differs) of each text in ``members``.
 
-    found = texts.mapInArrow(run, "node long, shingle long").repartition("shingle")
-    alone = found.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).filter("node = last")
-    return alone.groupBy("node").agg(F.count("*").alias("own"))
+    Texts that share a band are in some group together.  ``differs`` has the shingles
+    that either the text or over half of the group has, but not both.
+    """
+    lowest = members.groupBy("band").agg(F.min("node").alias("group"))
+    lowest = members.select("node", "band").join(lowest, "band").groupBy("node").agg(F.min("group").alias("group"))
+    groups = members.select("node", "band").join(lowest, "node").groupBy("band").agg(F.min("group").alias("group"))
+    nodes = stored(members.select("node", "component", "band").join(groups, "band").select("node", "component", "group").distinct(), "comparable-texts")
+    sets = stored(_sets(texts.dropDuplicates(["node"]).join(nodes, "node", "left_semi"), shingle_words).join(nodes, "node"), "shingles-by-group")
+    counts = sets.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    sizes = sets.groupBy("group").agg(F.count("*").alias("texts"))
+    middle = counts.join(sizes, "group").filter("2 * n > texts").groupBy("group").agg(F.collect_list("shingle").alias("middle"))
+    differs = F.concat(F.array_except("shingles", "middle"), F.array_except("middle", "shingles"))
+    return stored(sets.join(middle, "group", "left").select(
+        "group", "node", "component", F.size("shingles").alias("n"), F.coalesce(differs, "shingles").alias("differs")), "differences-from-middle")
+
+
+def similar_in_groups(found: DataFrame, percent: int) -> DataFrame:
+    """(hub, node) pairs of the texts in ``_from_middle`` that hold a link between any two components of a group, if there is one.
+
+    Two texts are similar enough if they differ in at most ``100 - percent``
+    shingles for each ``100 + percent`` that both have together.
+    """
+    differ, size = 100 + percent, 100 - percent
+    # Two texts whose excess adds up to zero at most are similar, and so is each to the one with the least.
+    excess = differ * F.size("differs") - size * F.col("n")
+    closest = found.groupBy("group").agg(F.min(F.struct(excess.alias("excess"), "node")).alias("least")).select("group", F.col("least.excess").alias("least"), F.col("least.node").alias("hub"))
+    near = found.join(closest, "group").filter((excess + F.col("least") <= 0) & (F.col("node") != F.col("hub"))).select("hub", "node")
+
+    # The rarest common one has no more before it, in both texts together, than the texts may differ in.
+    each = found.select("group", "node", "component", "n", F.size("differs").alias("d"), F.explode("differs").alias("shingle"))
+    each = each.withColumn("texts", F.count("*").over(Window.partitionBy("group", "shingle")))
+    each = each.withColumn("place", F.row_number().over(Window.partitionBy("group", "node").orderBy("texts", "shingle")) - 1)
+    rare = stored(each.filter((F.col("texts") > 1) & (percent * F.col("place") <= size * F.col("n"))).drop("texts"), "rare-differences")
+    least = F.col("a.place") + F.col("b.place") + F.abs(F.col("a.d") - F.col("a.place") - F.col("b.d") + F.col("b.place"))
+    common = (rare.alias("a").join(rare.alias("b"), ["group", "shingle"])
+              .filter((F.col("a.component") < F.col("b.component")) & (differ * least <= size * (F.col("a.n") + F.col("b.n"))))
+              .select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).distinct())
+    return near.unionByName(common)
+
+
+def _followed(links: DataFrame) -> DataFrame:
+    """(node, component): where the ``links`` lead; each node has one at most, to a lower one.
+
+    Long chains are not followed to their end: texts that stay apart meet again later.
+    """
+    step = links.select("node", F.col("hub").alias("component"))
+    for _ in range(JUMPS):
+        step = (step.join(step.select(F.col("node").alias("component"), F.col("component").alias("next")), "component", "left")
+                .select("node", F.coalesce("next", "component").alias("component")))
+    return step
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -216,32 +256,18 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, shingle_word
                    .select("node", "text"), "texts-in-shared-bands")
 
     most = HASHES - least_equal(percent, HASHES)
-    members, links = members.withColumn("component", F.col("node")), None
-    for k in range(STAR_ROUNDS + 1):
-        if k < STAR_ROUNDS:
-            order = F.struct("component", F.xxhash64("node", F.lit(k)).alias("order"), "node", *_SIGNATURE)
-            hubs = members.groupBy("band").agg(F.min(order).alias("hub")).select("band", "hub.*")
-            pairs = (members.alias("b").join(hubs.alias("a"), "band").filter((F.col("a.component") != F.col("b.component")) & (_unequal("a", "b") <= most))
-                     .groupBy("b.component").agg(F.min(F.struct(_unequal("a", "b").alias("unequal"), F.col("a.node").alias("hub"), F.col("b.node").alias("node"))).alias("best"))
-                     .select("best.hub", "best.node"))
-        else:
-            own = own_shingles(texts.join(members.select("node").distinct(), "node"), shingle_words)
-            left = stored(members.join(own, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-                          .filter(100 * F.col("shared") >= percent * F.col("n_shingles")), "comparable-members")
-            left = stored(left.join(long_signatures(texts.join(left.select("node").distinct(), "node"), shingle_words), "node"), "members-with-long-signatures")
-            far = _unequal("a", "b", _LONG_SIGNATURE) > MORE_HASHES - least_equal(percent, MORE_HASHES)
-            common = F.least("a.shared", "b.shared")
-            may_reach = 100 * common >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - common)
-            pairs = (left.alias("a").join(left.alias("b"), "band").filter((F.col("a.component") < F.col("b.component")) & may_reach & ~far)
-                     .select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).distinct())
-        new = stored(confirmed(stored(pairs, "similar-signatures"), texts, percent, shingle_words).distinct(), "near-duplicate-links")
-        links = new if links is None else links.unionByName(new)
-        reached = connected_components(links.select("hub", F.explode(F.array("hub", "node")).alias("node")), "node", "hub")
-        if k < STAR_ROUNDS:
-            members = members.drop("component").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
-            members = stored(members.join(apart, "band"), "bands-of-several-classes")
-
+    hubs = members.groupBy("band").agg(F.min(F.struct("node", *_SIGNATURE)).alias("hub")).select("band", "hub.*")
+    pairs = (members.alias("b").join(hubs.alias("a"), "band").filter((F.col("a.node") != F.col("b.node")) & (_unequal("a", "b") <= most))
+             .groupBy("b.node").agg(F.min(F.struct(_unequal("a", "b").alias("unequal"), F.col("a.node").alias("hub"))).alias("best"))
+             .select("best.hub", "node"))
+    links = stored(confirmed(stored(pairs, "similar-signatures"), texts, percent, shingle_words).distinct(), "near-duplicate-links")
+    members = members.select("node", "band").join(_followed(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
+    members = stored(members.join(apart, "band"), "bands-of-several-classes")
+    pairs = similar_in_groups(_from_middle(members, texts, shingle_words), percent)
+    links = links.unionByName(stored(confirmed(stored(pairs, "similar-in-groups"), texts, percent, shingle_words).distinct(), "links-in-groups"))
+
+    reached = connected_components(links.select("hub", F.explode(F.array("hub", "node")).alias("node")), "node", "hub")
     classes = sets.select("node", "first").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = classes.join(lowest, "component").select("node", "component_id")

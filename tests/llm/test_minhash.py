@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from hirelens.llm import minhash
 from hirelens.llm.minhash import near_duplicate_classes
 from tests.llm.conftest import DOCS, invented
 
@@ -40,3 +41,19 @@ def test_classes_are_those_of_comparing_all(spark, odd_docs):
     assert {k: n for k, n in found.items() if k[1]} == {k: n for k, n in want.items() if k[1]}
     assert sorted((r[0] is None, r[0] or 0, n) for r, n in found.items() if not r[1]) == sorted((r[0] is None, r[0] or 0, n) for r, n in want.items() if not r[1])
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_copies_changed_too_much_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    confirmed = minhash.confirmed
+    monkeypatch.setattr(minhash, "confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    copies = 20
+    texts = []
+    for k in range(copies):  # made up: no two have a changed shingle in common, and any two are similar to 83 percent
+        words = [f"w{i}" for i in range(1200)]
+        for i in range(18):
+            words[3 * (k + copies * i)] = f"new{k}x{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(k, t, "en", "s", 1) for k, t in enumerate(texts)], DOCS)
+    assert sorted(r.component_id for r in near_duplicate_classes(docs).collect()) == list(range(copies))
+    assert sum(compared) < 3 * copies
