@@ -206,6 +206,22 @@ def _followed(links: DataFrame) -> DataFrame:
     return step
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links that lead to the same classes as ``links``, with few more than one for each text.
+
+    Each text keeps the link to its lowest neighbour.  Of the others only those
+    stay that join what these leave apart, once for every two parts.
+    """
+    links = links.select(F.least("hub", "node").alias("hub"), F.greatest("hub", "node").alias("node"))
+    lowest = stored(links.groupBy("node").agg(F.min("hub").alias("hub")).select("hub", "node"), "lowest-links")
+    parts = stored(_followed(lowest), "linked-parts")
+    part_of = lambda end: parts.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
+    between = (links.join(part_of("hub"), "hub", "left").join(part_of("node"), "node")
+               .select(F.coalesce("hub_part", "hub").alias("a"), F.col("node_part").alias("b")).filter("a != b")
+               .select(F.least("a", "b").alias("hub"), F.greatest("a", "b").alias("node")).distinct())
+    return lowest.unionByName(between)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The (hub, node) ``pairs`` whose full sets are similar enough; ``texts`` has the text of each node.
 
@@ -267,7 +283,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT, shingle_word
     pairs = similar_in_groups(_from_middle(members, texts, shingle_words), percent)
     links = links.unionByName(stored(confirmed(stored(pairs, "similar-in-groups"), texts, percent, shingle_words).distinct(), "links-in-groups"))
 
-    reached = connected_components(links.select("hub", F.explode(F.array("hub", "node")).alias("node")), "node", "hub")
+    reached = connected_components(fewer_links(links).select("hub", F.explode(F.array("hub", "node")).alias("node")), "node", "hub")
     classes = sets.select("node", "first").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = classes.join(lowest, "component").select("node", "component_id")

@@ -57,3 +57,22 @@ def test_copies_changed_too_much_are_not_all_compared(spark, monkeypatch):
     docs = spark.createDataFrame([(k, t, "en", "s", 1) for k, t in enumerate(texts)], DOCS)
     assert sorted(r.component_id for r in near_duplicate_classes(docs).collect()) == list(range(copies))
     assert sum(compared) < 3 * copies
+
+
+def test_links_of_a_large_class_are_thinned_out(spark):
+    chance, ids = random.Random(4), list(range(200))
+    chance.shuffle(ids)
+    pairs = [(a, b) for part in (ids[:40], ids[40:70]) for a in part for b in part if a < b]  # all to all
+    pairs += [(ids[k], ids[k + 1]) for k in range(100, 199)]  # a chain
+    links = minhash.fewer_links(spark.createDataFrame(pairs, "hub long, node long")).collect()
+    assert len(links) < 2 * len(ids)
+
+    def classes(links) -> set[frozenset[int]]:
+        own = {k: {k} for k in ids}
+        for a, b in links:
+            if own[a] is not own[b]:
+                own[a] |= own[b]
+                own.update(dict.fromkeys(own[b], own[a]))
+        return {frozenset(x) for x in own.values()}
+
+    assert classes(links) == classes(pairs)
